@@ -159,14 +159,18 @@ class BatchLog:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def commit(self, batch_id: int, tables: dict[str, DataFrame]) -> bool:
+    def commit(self, batch_id: int, tables: dict[str, DataFrame],
+               partition_by: dict[str, list[str]] | None = None) -> bool:
         """Land one batch in every table, then publish it; False if it was already there."""
         if self.is_committed(batch_id):
             return False
         written = {}
         for name, df in tables.items():
             rel = f"{name}/b{batch_id:020d}-{uuid.uuid4().hex[:12]}"
-            df.write.mode("errorifexists").parquet(f"{self.root}/{rel}")
+            writer = df.write.mode("errorifexists")
+            if partition_by and name in partition_by:
+                writer = writer.partitionBy(*partition_by[name])
+            writer.parquet(f"{self.root}/{rel}")
             written[name] = rel
         return self.fs.create_exclusive(
             f"{self.root}/{MARKERS}/{_marker_name(batch_id)}",
