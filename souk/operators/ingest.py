@@ -82,22 +82,29 @@ def key_json(spec: EntitySpec) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in spec.key]))
 
 
-def conform(records: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Typed columns and the first failing check (before uniqueness) for one table.
+_PLANS: dict[tuple[int, str], list[list[Column]]] = {}
+
 
-    `records` must already be this table's; the result has OUTCOME_COLUMNS, key_json and
-    the spec's columns.
+def _conform_steps(spec: EntitySpec) -> list[list[Column]]:
+    """The projections that conform one table's records, built once per session.
+
+    Column expressions are unresolved trees, so the same objects serve every batch; a
+    stream then pays for building them once instead of once per micro-batch.
     """
+    from pyspark import SparkContext
+    cache_key = (id(SparkContext._active_spark_context), spec.name)
+    if cache_key in _PLANS:
+        return _PLANS[cache_key]
     decoded = decode_base64_text(F.col("data"))
-    staged = (records
-              .withColumn("_b64", is_base64(F.col("data")))
-              .withColumn("_obj", J.parse_object(decoded))
-              .withColumn("_e", J.lowered_entries(F.col("_obj"))))
-    values = {c: J.field(F.col("_e"), c) for c in spec.column_names}
-    staged = staged.select("*", *[values[c].alias(f"_v_{c}") for c in spec.column_names])
+    step1 = [F.col("seq"), F.col("partition_key"), F.col("data"), F.col("table_name"),
+             is_base64(F.col("data")).alias("_b64"), J.parse_object(decoded).alias("_obj")]
+    carry = [F.col(c) for c in ("seq", "partition_key", "data", "table_name", "_b64", "_obj")]
+    entries = J.lowered_entries(F.col("_obj"))
+    step2 = carry + [entries.alias("_e")]
+    step3 = carry + [J.field(F.col("_e"), c).alias(f"_v_{c}") for c in spec.column_names]
     v = {c: F.col(f"_v_{c}") for c in spec.column_names}
-    typed = {c: J.typed(v[c], t, strict=True) for c, t in spec.columns}
-    staged = staged.select("*", *[typed[c].alias(f"_t_{c}") for c in spec.column_names])
+    step4 = carry + list(v.values()) + [
+        J.typed(v[c], t, strict=True).alias(f"_t_{c}") for c, t in spec.columns]
     t = {c: F.col(f"_t_{c}") for c in spec.column_names}
 
     null_key = reduce(lambda a, b: a | b, [J.is_missing(v[c]) for c in spec.key])
@@ -118,9 +125,24 @@ def conform(records: DataFrame, spec: EntitySpec) -> DataFrame:
         if c in spec.defaults:
             col = F.when(v[c].isNull(), F.lit(spec.defaults[c]).cast(dt_)).otherwise(col)
         out_cols.append(col.alias(c))
-    result = staged.select("seq", "partition_key", "data", "table_name",
-                           reason.alias("reason"), *out_cols)
-    return result.withColumn("key_json", key_json(spec))
+    step5 = [F.col(c) for c in ("seq", "partition_key", "data", "table_name")] + [
+        reason.alias("reason")] + out_cols
+    step6 = [F.col(c) for c in ("seq", "partition_key", "data", "table_name", "reason")] + [
+        F.col(c) for c in spec.column_names] + [key_json(spec).alias("key_json")]
+    _PLANS[cache_key] = [step1, step2, step3, step4, step5, step6]
+    return _PLANS[cache_key]
+
+
+def conform(records: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Typed columns and the first failing check (before uniqueness) for one table.
+
+    `records` must already be this table's; the result has OUTCOME_COLUMNS, the spec's
+    columns and key_json.
+    """
+    df = records
+    for step in _conform_steps(spec):
+        df = df.select(*step)
+    return df
 
 
 def stored_keys(stored: dict[str, DataFrame], specs=ENTITIES) -> DataFrame:

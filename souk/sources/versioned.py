@@ -139,10 +139,17 @@ class BatchLog:
 
     def read_batch(self, table: str, schema, batch_id: int) -> DataFrame:
         """Rows that one committed batch added to `table`."""
-        paths = [p for b, p in self._batch_paths(table) if b == batch_id]
+        return self._read(table, schema, [p for b, p in self._batch_paths(table)
+                                          if b == batch_id])
+
+    def _read(self, table: str, schema, paths: list[str]) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        # Batch folders sit side by side below the table folder, so their own partition
+        # folders (if any) are discovered consistently from that common base.
+        df = (self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
+              .parquet(*paths))
+        return df.select(*schema.fieldNames())
 
     def _batch_paths(self, table: str) -> list[tuple[int, str]]:
         out = []
@@ -154,10 +161,7 @@ class BatchLog:
 
     def read(self, table: str, schema, before: int | None = None) -> DataFrame:
         """All committed rows of `table` (only batches below `before` when given)."""
-        paths = self.paths(table, before)
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self._read(table, schema, self.paths(table, before))
 
     def commit(self, batch_id: int, tables: dict[str, DataFrame],
                partition_by: dict[str, list[str]] | None = None) -> bool:
@@ -166,7 +170,7 @@ class BatchLog:
             return False
         written = {}
         for name, df in tables.items():
-            rel = f"{name}/b{batch_id:020d}-{uuid.uuid4().hex[:12]}"
+            rel = f"{name}/batch={batch_id:020d}-{uuid.uuid4().hex[:12]}"
             writer = df.write.mode("errorifexists")
             if partition_by and name in partition_by:
                 writer = writer.partitionBy(*partition_by[name])
