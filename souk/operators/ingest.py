@@ -173,7 +173,7 @@ def decide(judged: DataFrame, stored: dict[str, DataFrame], specs=ENTITIES) -> D
 
     dest is the target table for loaded records and 'quarantine' for rejected ones, so one
     write of the result lands every table and the dead letters together. `judged` is read
-    twice (keys, then rows); callers that can should persist it. stored: per target name,
+    more than once (keys, then rows); callers should persist it. stored: per target name,
     the rows already in that table (only keys are read).
     """
     candidates = judged.where(F.col("reason").isNull()).select("table_name", "key_json", "seq")

@@ -34,10 +34,13 @@ def start_ingest(records: DataFrame, stored: dict[str, DataFrame], sink_root: st
     def land(batch: DataFrame, batch_id: int) -> None:
         if sink.log.is_committed(batch_id):
             return
-        judged = I.conform_all(batch, specs).persist(StorageLevel.MEMORY_AND_DISK)
+        # The batch is read by one branch per table, then judged twice: keep both.
+        records_now = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        judged = I.conform_all(records_now, specs).persist(StorageLevel.MEMORY_AND_DISK)
         keys = sink.stored_with_loaded(stored, specs, before=batch_id)
         sink.commit(batch_id, I.decide(judged, keys, specs))
         judged.unpersist()
+        records_now.unpersist()
 
     writer = records.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger, available_now).start()
