@@ -38,20 +38,39 @@ def _present(v: Column) -> Column:
 
 
 def parse_messages(change_log: DataFrame) -> DataFrame:
-    """Adds table_name, the key (`_key`), the event (`_event`) and its `_op` to each row."""
-    key = F.try_variant_get(F.try_parse_json("record_metadata"), "$.key", "variant")
-    content = F.try_parse_json("record_content")
-    wrapped = F.try_variant_get(content, "$.payload", "variant")
-    event = F.when(_present(wrapped) & F.schema_of_variant(wrapped).startswith("OBJECT"),
-                   wrapped).otherwise(content)
-    is_object = content.isNotNull() & F.ltrim(F.col("record_content")).startswith("{")
-    return (change_log
-            .withColumn("table_name", table_of(F.col("topic")))
-            .withColumn("_key", key)
-            .withColumn("_has_key", _present(F.col("_key")))
-            .withColumn("_is_object", is_object)
-            .withColumn("_event", F.when(F.col("_is_object"), event))
-            .withColumn("_op", F.try_variant_get(F.col("_event"), "$.op", "string")))
+    """Adds table_name, the key (`_key`), the event (`_event`) and its `_op` to each row.
+
+    Each JSON column is parsed once, in its own projection; later steps navigate the
+    parsed variants, so no expression re-parses the text.
+    """
+    parsed = change_log.select(
+        "*", F.try_parse_json("record_metadata").alias("_meta"),
+        F.try_parse_json("record_content").alias("_content"))
+    parts = parsed.select(
+        *change_log.columns, "_content",
+        F.try_variant_get("_meta", "$.key", "variant").alias("_key"),
+        F.try_variant_get("_content", "$.payload", "variant").alias("_wrapped"),
+        (F.col("_content").isNotNull()
+         & F.ltrim(F.col("record_content")).startswith("{")).alias("_is_object"))
+    wrapped = F.col("_wrapped")
+    event = F.when(F.col("_is_object"), F.when(
+        _present(wrapped) & F.schema_of_variant(wrapped).startswith("OBJECT"),
+        wrapped).otherwise(F.col("_content")))
+    with_event = parts.select(
+        *change_log.columns, "_key", "_is_object",
+        table_of(F.col("topic")).alias("table_name"),
+        _present(F.col("_key")).alias("_has_key"), event.alias("_event"))
+    return with_event.withColumn("_op", F.try_variant_get(F.col("_event"), "$.op", "string"))
+
+
+def keep_where(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows meeting `condition`, evaluated after everything `df` computes.
+
+    Written as a generator (a flatMap) rather than a filter: a filter would be pushed
+    below the projections and re-evaluate their JSON parsing inside the predicate.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.select(F.inline(F.filter(F.array(row), lambda _: condition)))
 
 
 def unique_messages(change_log: DataFrame) -> DataFrame:
@@ -65,11 +84,13 @@ def row_identity(change_log: DataFrame) -> DataFrame:
     id is the key object as compact JSON with fields sorted by name (variant objects keep
     their fields sorted); id_value is the text of the key's only field, else null.
     """
-    parsed = parse_messages(unique_messages(change_log)).where("_has_key")
-    as_map = F.from_json(F.to_json("_key"), "map<string,string>")
-    return parsed.select(
-        "table_name", "topic_partition", "log_offset", F.to_json("_key").alias("id"),
-        F.when(F.size(as_map) == 1, F.map_values(as_map)[0]).alias("id_value"))
+    parsed = parse_messages(unique_messages(change_log))
+    ids = parsed.select("table_name", "topic_partition", "log_offset", "_has_key",
+                        F.to_json("_key").alias("id"))
+    as_map = F.from_json(F.col("id"), "map<string,string>")
+    keyed = keep_where(ids, F.col("_has_key"))
+    return keyed.select("table_name", "topic_partition", "log_offset", "id",
+                        F.when(F.size(as_map) == 1, F.map_values(as_map)[0]).alias("id_value"))
 
 
 def dead_reason(parsed: DataFrame) -> Column:
@@ -83,8 +104,9 @@ def dead_reason(parsed: DataFrame) -> Column:
 def dead_events(change_log: DataFrame) -> DataFrame:
     """(table_name, topic_partition, log_offset, reason) for messages set aside."""
     parsed = parse_messages(unique_messages(change_log))
-    return (parsed.withColumn("reason", dead_reason(parsed)).where(F.col("reason").isNotNull())
-            .select("table_name", "topic_partition", "log_offset", "reason"))
+    reasons = parsed.select("table_name", "topic_partition", "log_offset",
+                            dead_reason(parsed).alias("reason"))
+    return keep_where(reasons, F.col("reason").isNotNull())
 
 
 def flatten_events(change_log: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -96,21 +118,25 @@ def flatten_events(change_log: DataFrame, dedupe: bool = True) -> DataFrame:
     source = unique_messages(change_log) if dedupe else change_log
     parsed = parse_messages(source)
     ev = F.col("_event")
-    after = F.try_variant_get(ev, "$.after", "variant")
-    src = F.try_variant_get(ev, "$.source", "variant")
-    valid = parsed.where(dead_reason(parsed).isNull())
-    return valid.select(
+    with_parts = parsed.select(
+        "*", F.try_variant_get(ev, "$.after", "variant").alias("_after"),
+        F.try_variant_get(ev, "$.source", "variant").alias("_source"),
+        dead_reason(parsed).alias("_reason"))
+    src = F.col("_source")
+    flat = with_parts.select(
         "table_name", "topic_partition", "log_offset", F.to_json("_key").alias("id"),
-        F.coalesce(F.try_variant_get(ev, "$.source.gtid", "string"), F.lit(""))
+        F.coalesce(F.try_variant_get(src, "$.gtid", "string"), F.lit(""))
         .alias("sourcedb_binlog_gtid"),
-        F.coalesce(F.try_variant_get(ev, "$.source.file", "string"), F.lit(""))
+        F.coalesce(F.try_variant_get(src, "$.file", "string"), F.lit(""))
         .alias("sourcedb_binlog_file"),
-        F.try_variant_get(ev, "$.source.pos", "bigint").alias("sourcedb_binlog_pos"),
-        F.when(_present(after), F.to_json(after)).alias("payload"),
+        F.try_variant_get(src, "$.pos", "bigint").alias("sourcedb_binlog_pos"),
+        F.when(_present(F.col("_after")), F.to_json("_after")).alias("payload"),
         F.col("_op").alias("cdc_operation"),
         F.when(_present(src), F.to_json(src)).alias("cdc_source_info"),
-        F.try_variant_get(ev, "$.source.ts_ms", "bigint").alias("ts_ms_sourcedb"),
-        F.try_variant_get(ev, "$.ts_ms", "bigint").alias("ts_ms_cdc"))
+        F.try_variant_get(src, "$.ts_ms", "bigint").alias("ts_ms_sourcedb"),
+        F.try_variant_get(ev, "$.ts_ms", "bigint").alias("ts_ms_cdc"),
+        "_reason")
+    return keep_where(flat, F.col("_reason").isNull()).drop("_reason")
 
 
 def latest_per_key(events: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

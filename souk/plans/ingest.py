@@ -17,7 +17,7 @@ from souk.operators import ingest as I
 from souk.schemas import (CUSTOMERS, ENTITIES, ITEMS, ORDERS, PAYMENTS, PRODUCT_CATEGORIES,
                           PRODUCTS, REVIEWS, SELLERS, STREAM_RECORDS_SCHEMA, EntitySpec)
 from souk.session import new_work_dir
-from souk.sources.tables import read_entity, read_table
+from souk.sources.tables import read_entity, read_table, spread
 from souk.sources.versioned import BatchLog, VersionedTable
 
 QUARANTINE_SCHEMA = T.StructType([
@@ -73,7 +73,7 @@ class IngestSink:
 
 
 def _records(spark, data_dir):
-    return read_table(spark, data_dir, "stream_records")
+    return spread(read_table(spark, data_dir, "stream_records"))
 
 
 def stored_tables(spark: SparkSession, data_dir: str, specs=ENTITIES) -> dict[str, DataFrame]:

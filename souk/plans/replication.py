@@ -18,7 +18,7 @@ from souk.plans import DEFAULT_AS_OF
 from souk.schemas import (CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCT_CATEGORIES, PRODUCTS,
                           REVIEWS, SELLERS, EntitySpec)
 from souk.session import new_work_dir
-from souk.sources.tables import read_entity, read_table
+from souk.sources.tables import read_entity, read_table, spread
 from souk.sources.versioned import VersionedTable
 
 
@@ -61,7 +61,7 @@ class ReplicaStore:
 
 
 def _log(spark, data_dir):
-    return read_table(spark, data_dir, "change_log")
+    return spread(read_table(spark, data_dir, "change_log"))
 
 
 def build_replicas(spark: SparkSession, data_dir: str, root: str | None = None,

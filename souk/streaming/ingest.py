@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from souk.operators import ingest as I
 from souk.plans.ingest import IngestSink
 from souk.schemas import ENTITIES
+from souk.sources.tables import spread
 from souk.streaming.common import with_trigger
 
 # Delivery window of the record stream.
@@ -35,7 +36,7 @@ def start_ingest(records: DataFrame, stored: dict[str, DataFrame], sink_root: st
         if sink.log.is_committed(batch_id):
             return
         # The batch is read by one branch per table, then judged twice: keep both.
-        records_now = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        records_now = spread(batch).persist(StorageLevel.MEMORY_AND_DISK)
         judged = I.conform_all(records_now, specs).persist(StorageLevel.MEMORY_AND_DISK)
         keys = sink.stored_with_loaded(stored, specs, before=batch_id)
         sink.commit(batch_id, I.decide(judged, keys, specs))

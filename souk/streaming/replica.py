@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from souk.plans.replication import ReplicaStore, now_ms
+from souk.sources.tables import spread
 from souk.streaming.common import with_trigger
 
 # The replicas are refreshed at most once a minute, and only when events arrived.
@@ -25,7 +26,7 @@ def start_replication(change_log: DataFrame, store_root: str, checkpoint: str,
     store = ReplicaStore(change_log.sparkSession, store_root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, now_ms(), version=batch_id)
+        store.merge(spread(batch), now_ms(), version=batch_id)
 
     writer = change_log.writeStream.foreachBatch(merge).option("checkpointLocation",
                                                                checkpoint)
