@@ -246,3 +246,79 @@ def apply_change_feed(old: DataFrame, feed: DataFrame, key: str) -> DataFrame:
     changed = (feed.where(F.col("op") != "d")
                .select(F.from_json("after", schema).alias("r")).select("r.*"))
     return kept.unionByName(changed)
+
+
+# Reference SQL (DuckDB) for the message-level queries and the audit. The event is the
+# payload object when there is one, else the whole content; ids are rebuilt from the key
+# object with its fields sorted by name.
+_MESSAGES_SQL = """
+WITH m AS (SELECT DISTINCT * FROM change_log),
+j AS (
+  SELECT *, string_split(topic, '.')[-1] AS table_name,
+         CASE WHEN json_valid(record_metadata) THEN json_extract(record_metadata, '$.key') END AS k,
+         record_content IS NOT NULL AND json_valid(record_content)
+           AND json_type(record_content) = 'OBJECT' AS is_object
+  FROM m),
+e AS (
+  SELECT *, k IS NOT NULL AND json_type(k) <> 'NULL' AS has_key,
+         CASE WHEN is_object THEN CASE WHEN json_type(record_content, '$.payload') = 'OBJECT'
+              THEN json_extract(record_content, '$.payload') ELSE json(record_content) END END AS ev
+  FROM j)
+SELECT *, json_extract_string(ev, '$.op') AS op,
+       CASE WHEN has_key AND json_type(k) = 'OBJECT' THEN '{' || array_to_string(list_transform(
+         list_sort(json_keys(k)), lambda x: to_json(x) || ':' ||
+         CAST(json_extract(k, '$."' || x || '"') AS VARCHAR)), ',') || '}' END AS id
+FROM e
+"""
+
+DEAD_EVENTS_SQL = """
+SELECT table_name, topic_partition, log_offset,
+       CASE WHEN NOT has_key THEN 'no_key' WHEN record_content IS NULL THEN 'tombstone'
+            WHEN NOT is_object THEN 'bad_json' WHEN op IS NULL THEN 'no_op' END AS reason
+FROM (""" + _MESSAGES_SQL + """)
+WHERE NOT has_key OR record_content IS NULL OR NOT is_object OR op IS NULL
+"""
+
+ROW_IDENTITY_SQL = """
+SELECT table_name, topic_partition, log_offset, id,
+       CASE WHEN len(json_keys(k)) = 1 THEN json_extract_string(k, '$."' || json_keys(k)[1] || '"')
+       END AS id_value
+FROM (""" + _MESSAGES_SQL + """)
+WHERE has_key
+"""
+
+OP_AUDIT_SQL = """
+WITH log_ops AS (
+  SELECT string_split(topic, '.')[-1] AS t,
+         CASE WHEN record_content IS NOT NULL AND json_valid(record_content)
+                   AND json_type(record_content) = 'OBJECT' THEN
+              CASE WHEN json_type(record_content, '$.payload') = 'OBJECT'
+                   THEN json_extract_string(record_content, '$.payload.op')
+                   ELSE json_extract_string(record_content, '$.op') END END AS op
+  FROM change_log),
+valid AS (
+  SELECT table_name, id, log_offset, op,
+         TRY_CAST(json_extract(ev, '$.ts_ms') AS BIGINT) AS ts,
+         COALESCE(json_extract_string(ev, '$.source.file'), '') AS file,
+         TRY_CAST(json_extract(ev, '$.source.pos') AS BIGINT) AS pos
+  FROM (""" + _MESSAGES_SQL + """)
+  WHERE has_key AND is_object AND op IS NOT NULL),
+ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY table_name, id ORDER BY ts DESC NULLS LAST,
+         file DESC NULLS LAST, pos DESC NULLS LAST, log_offset DESC) AS rn
+  FROM valid)
+SELECT op AS cdc_operation, CAST(COUNT(*) AS BIGINT) AS n, t || '_CDC' AS table_name
+FROM log_ops GROUP BY t, op
+UNION ALL
+SELECT op, CAST(COUNT(*) AS BIGINT), 'REPLICA_' || table_name
+FROM ranked WHERE rn = 1 AND op <> 'd' GROUP BY table_name, op
+ORDER BY table_name, cdc_operation NULLS FIRST
+"""
+
+ROUTE_TOPICS_SQL = """
+SELECT string_split(topic, '.')[-1] || '_CDC' AS log_table, CAST(COUNT(*) AS BIGINT) AS messages
+FROM change_log
+WHERE string_split(topic, '.')[-1] IN ('CUSTOMERS', 'ORDERS', 'SELLERS', 'ITEMS', 'PRODUCTS',
+                                       'PAYMENTS', 'REVIEWS')
+GROUP BY 1
+"""

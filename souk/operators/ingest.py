@@ -258,3 +258,19 @@ def multiplex(tables: dict[str, DataFrame]) -> DataFrame:
                                F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
                                .alias("data")))
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB) for the routing counts, over the stored record table.
+_TARGET_SQL = ("CASE WHEN lower(partition_key) IN ("
+               + ", ".join(f"'{t}'" for t in TARGETS) + ") THEN lower(partition_key) END")
+
+ROUTE_COUNTS_SQL = f"""
+SELECT {_TARGET_SQL} AS table_name, CAST(COUNT(*) AS BIGINT) AS records
+FROM stream_records GROUP BY 1
+"""
+
+BATCH_COUNTS_SQL = f"""
+SELECT batch_id, {_TARGET_SQL} AS table_name, CAST(COUNT(*) AS BIGINT) AS records,
+       CAST(COUNT(DISTINCT partition_key) AS BIGINT) AS raw_keys
+FROM stream_records GROUP BY 1, 2
+"""
