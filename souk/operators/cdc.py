@@ -163,15 +163,19 @@ def bootstrap(change_log: DataFrame, applied_at_ms: int) -> DataFrame:
         "ts_ms_replica_sf", F.lit(applied_at_ms).cast("long")).select(*STORED_COLUMNS)
 
 
-def merge(stored: DataFrame | None, change_log: DataFrame, applied_at_ms: int) -> DataFrame:
-    """Stored replica rows after merging the valid events of `change_log`.
+def batch_events(change_log: DataFrame) -> DataFrame:
+    """The valid events of a batch of log rows, ready to merge (no apply time yet)."""
+    return flatten_events(change_log, dedupe=False).drop("topic_partition")
+
+
+def merge_events(stored: DataFrame | None, events: DataFrame, applied_at_ms: int) -> DataFrame:
+    """Stored replica rows after merging `events` (from `batch_events`).
 
     Stored winners and delete markers compete with the new events: an older event changes
     nothing, a newer delete turns the row into a marker, a newer other op replaces all
     columns. On an exact tie the stored row stays, keeping its apply time.
     """
-    new = (flatten_events(change_log, dedupe=False).drop("topic_partition")
-           .withColumn("ts_ms_replica_sf", F.lit(applied_at_ms).cast("long"))
+    new = (events.withColumn("ts_ms_replica_sf", F.lit(applied_at_ms).cast("long"))
            .withColumn("_stored", F.lit(0)))
     if stored is None:
         both = new
@@ -180,6 +184,16 @@ def merge(stored: DataFrame | None, change_log: DataFrame, applied_at_ms: int) -
     return latest_per_key(both, extra=("_stored",)).select(*STORED_COLUMNS)
 
 
+def merge(stored: DataFrame | None, change_log: DataFrame, applied_at_ms: int) -> DataFrame:
+    """Stored replica rows after merging the valid events of a batch of log rows."""
+    return merge_events(stored, batch_events(change_log), applied_at_ms)
+
+
+def key_bucket(buckets: int) -> Column:
+    """Hash bucket of a replica row's (table_name, id)."""
+    return F.pmod(F.xxhash64("table_name", "id"), F.lit(buckets)).cast("int")
+
+
 def live(stored: DataFrame) -> DataFrame:
     """What readers see: stored rows minus delete markers, in the replica's columns."""
     return stored.where(F.col("cdc_operation") != "d").select(*REPLICA_COLUMNS)

@@ -168,18 +168,26 @@ def conform_all(records: DataFrame, specs=ENTITIES) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [unknown] + branches)
 
 
-def decide(judged: DataFrame, stored: dict[str, DataFrame], specs=ENTITIES) -> DataFrame:
+def decide(judged: DataFrame, stored: dict[str, DataFrame] | DataFrame, specs=ENTITIES,
+           loaded_keys: DataFrame | None = None) -> DataFrame:
     """Final verdicts: conformed records plus the uniqueness check, with a `dest` column.
 
     dest is the target table for loaded records and 'quarantine' for rejected ones, so one
     write of the result lands every table and the dead letters together. `judged` is read
-    more than once (keys, then rows); callers should persist it. stored: per target name,
-    the rows already in that table (only keys are read).
+    more than once (keys, then rows); callers should persist it.
+
+    stored: per target name, the rows already in that table (only keys are read), or a
+    ready (table_name, key_json) key table. loaded_keys: more keys of the same shape that
+    also count as stored (rows loaded by earlier batches).
     """
+    keys = stored if isinstance(stored, DataFrame) else stored_keys(stored, specs)
     candidates = judged.where(F.col("reason").isNull()).select("table_name", "key_json", "seq")
     firsts = candidates.groupBy("table_name", "key_json").agg(F.min("seq").alias("seq"))
-    winners = (firsts.join(stored_keys(stored, specs), ["table_name", "key_json"], "left_anti")
-               .select("seq", F.lit(True).alias("_loaded")))
+    on = ["table_name", "key_json"]
+    fresh = firsts.join(keys, on, "left_anti")
+    if loaded_keys is not None:
+        fresh = fresh.join(loaded_keys, on, "left_anti")
+    winners = fresh.select("seq", F.lit(True).alias("_loaded"))
     reason = F.coalesce(F.col("reason"),
                         F.when(F.col("_loaded").isNull(), F.lit("duplicate_key")))
     out = judged.drop("key_json").join(winners, "seq", "left").withColumn("reason", reason)

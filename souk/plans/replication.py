@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import time
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from souk.operators import analytics as A
 from souk.operators import cdc
@@ -19,22 +21,47 @@ from souk.schemas import (CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCT_CATEGORIES
                           REVIEWS, SELLERS, EntitySpec)
 from souk.session import new_work_dir
 from souk.sources.tables import read_entity, read_table, spread
-from souk.sources.versioned import VersionedTable
+from souk.sources.versioned import BucketedTable, VersionedTable
 
 
 def now_ms() -> int:
     return int(time.time() * 1000)
 
 
+STORED_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType()), T.StructField("id", T.StringType()),
+    T.StructField("sourcedb_binlog_gtid", T.StringType()),
+    T.StructField("sourcedb_binlog_file", T.StringType()),
+    T.StructField("sourcedb_binlog_pos", T.LongType()),
+    T.StructField("payload", T.StringType()), T.StructField("cdc_operation", T.StringType()),
+    T.StructField("cdc_source_info", T.StringType()),
+    T.StructField("ts_ms_sourcedb", T.LongType()), T.StructField("ts_ms_cdc", T.LongType()),
+    T.StructField("ts_ms_replica_sf", T.LongType()), T.StructField("log_offset", T.LongType()),
+    T.StructField("bucket", T.IntegerType())])
+
+# Key buckets per source table, fixed for the life of a replica. A merge rewrites only the
+# buckets its events touch; size it so one bucket holds roughly 0.5-1 GB of replica rows
+# (thousands of buckets for a multi-terabyte replica). The default suits small replicas.
+DEFAULT_BUCKETS = 4
+
+
 class ReplicaStore:
-    """Replica rows of every captured table, delete markers included, as versions."""
+    """Replica rows of every captured table, delete markers included, as versions.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Rows are stored by source table and key bucket; a merge reads and rewrites only the
+    buckets its batch touches, and the version's manifest points at earlier versions for
+    the rest, so merge cost follows the batch, not the replica.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
-        self.table = VersionedTable(spark, root)
+        self.buckets = buckets
+        self.table = BucketedTable(spark, root, "table_name")
 
-    def stored(self, version: int | None = None, before: int | None = None) -> DataFrame | None:
-        return self.table.read(version=version, before=before)
+    def stored(self, version: int | None = None, before: int | None = None,
+               parts: list[tuple[str, int]] | None = None) -> DataFrame | None:
+        rows = self.table.read(STORED_SCHEMA, version=version, before=before, parts=parts)
+        return None if rows is None else rows.drop("bucket")
 
     def live(self) -> DataFrame:
         stored = self.stored()
@@ -42,11 +69,14 @@ class ReplicaStore:
             raise ValueError("the replica has no committed version yet")
         return cdc.live(stored)
 
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", cdc.key_bucket(self.buckets))
+
     def bootstrap(self, change_log: DataFrame, applied_at_ms: int | None = None,
                   version: int = 0) -> int:
         """Build the replica from a whole log as `version`."""
         rows = cdc.bootstrap(change_log, applied_at_ms or now_ms())
-        return self.table.commit(rows, version, partition_by=["table_name"])
+        return self.table.commit(self._with_bucket(rows), version)
 
     def merge(self, change_log: DataFrame, applied_at_ms: int | None = None,
               version: int | None = None) -> int:
@@ -56,8 +86,17 @@ class ReplicaStore:
             version = 0 if latest is None else latest + 1
         if self.table.is_committed(version):
             return version
-        rows = cdc.merge(self.stored(before=version), change_log, applied_at_ms or now_ms())
-        return self.table.commit(rows, version, partition_by=["table_name"])
+        base = self.table.latest(before=version)
+        events = self._with_bucket(cdc.batch_events(change_log)).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        # At most (tables x buckets) pairs: a bounded list, fine to bring to the driver.
+        touched = [(r.table_name, r.bucket) for r in
+                   events.select("table_name", "bucket").distinct().collect()]
+        stored = self.stored(version=base, parts=touched) if base is not None else None
+        rows = cdc.merge_events(stored, events.drop("bucket"), applied_at_ms or now_ms())
+        self.table.commit(self._with_bucket(rows), version, base=base)
+        events.unpersist()
+        return version
 
 
 def _log(spark, data_dir):

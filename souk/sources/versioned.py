@@ -179,3 +179,73 @@ class BatchLog:
         return self.fs.create_exclusive(
             f"{self.root}/{MARKERS}/{_marker_name(batch_id)}",
             json.dumps({"batch_id": batch_id, "tables": written}))
+
+
+class BucketedTable:
+    """Snapshot versions split into (group, key bucket) folders; a version rewrites only
+    the buckets it touches and points at earlier versions' folders for the rest.
+
+    A commit marker carries the manifest: for every '<group>=<g>/bucket=<b>' folder, the
+    data folder of the version that last wrote it. Rows carry `group_col` and `bucket`.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, group_col: str):
+        self.spark = spark
+        self.fs = _Fs(spark, root)
+        self.root = self.fs.root
+        self.group_col = group_col
+
+    def versions(self) -> list[int]:
+        names = self.fs.list_names(f"{self.root}/{MARKERS}")
+        return [int(n.split(".")[0]) for n in names if n.endswith(".json")]
+
+    def latest(self, before: int | None = None) -> int | None:
+        vs = [v for v in self.versions() if before is None or v < before]
+        return max(vs) if vs else None
+
+    def is_committed(self, version: int) -> bool:
+        return version in self.versions()
+
+    def manifest(self, version: int | None) -> dict[str, str]:
+        if version is None:
+            return {}
+        text = self.fs.read_text(f"{self.root}/{MARKERS}/{_marker_name(version)}")
+        return json.loads(text)["parts"]
+
+    def part_name(self, group: str, bucket: int) -> str:
+        return f"{self.group_col}={group}/bucket={bucket}"
+
+    def read(self, schema, version: int | None = None, before: int | None = None,
+             parts: list[tuple[str, int]] | None = None) -> DataFrame | None:
+        """Rows of a version (default: latest, or latest below `before`), optionally only
+        the given (group, bucket) parts. None when nothing is committed yet."""
+        v = version if version is not None else self.latest(before)
+        if v is None:
+            return None
+        manifest = self.manifest(v)
+        wanted = manifest if parts is None else {
+            p: manifest[p] for p in (self.part_name(g, b) for g, b in parts) if p in manifest}
+        if not wanted:
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{self.root}/{rel}/{part}" for part, rel in sorted(wanted.items())]
+        df = (self.spark.read.schema(schema).option("basePath", f"{self.root}/data")
+              .parquet(*paths))
+        return df.select(*schema.fieldNames())
+
+    def commit(self, df: DataFrame, version: int, base: int | None = None) -> int:
+        """Write `df` (complete for every part it holds) as `version` on top of `base`."""
+        if self.is_committed(version):
+            return version
+        rel = f"data/version={version:020d}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").partitionBy(self.group_col, "bucket").parquet(
+            f"{self.root}/{rel}")
+        manifest = dict(self.manifest(base))
+        for group in self.fs.list_names(f"{self.root}/{rel}"):
+            if not group.startswith(f"{self.group_col}="):
+                continue
+            for bucket in self.fs.list_names(f"{self.root}/{rel}/{group}"):
+                if bucket.startswith("bucket="):
+                    manifest[f"{group}/{bucket}"] = rel
+        self.fs.create_exclusive(f"{self.root}/{MARKERS}/{_marker_name(version)}",
+                                 json.dumps({"version": version, "parts": manifest}))
+        return version

@@ -7,8 +7,11 @@ stream was cut into batches. A batch lands in all tables and the quarantine at o
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from souk.operators import ingest as I
@@ -21,6 +24,14 @@ from souk.streaming.common import with_trigger
 INGEST_TRIGGER = "10 seconds"
 
 
+def _loaded_keys(rows: DataFrame, specs) -> DataFrame:
+    """(table_name, key_json) of the loaded rows among verdict rows."""
+    loaded = rows.where(F.col("dest") != I.QUARANTINE)
+    return reduce(DataFrame.unionByName, [
+        I.loaded_rows(loaded, s).select(F.lit(s.name).alias("table_name"),
+                                        I.key_json(s).alias("key_json")) for s in specs])
+
+
 def start_ingest(records: DataFrame, stored: dict[str, DataFrame], sink_root: str,
                  checkpoint: str, trigger: str | None = INGEST_TRIGGER,
                  available_now: bool = False, specs=ENTITIES) -> StreamingQuery:
@@ -28,9 +39,17 @@ def start_ingest(records: DataFrame, stored: dict[str, DataFrame], sink_root: st
 
     records: streaming DataFrame with seq, partition_key and data.
     stored: per target name, the rows stored before the stream started.
+
+    The stored keys are read once, hash-partitioned by key and kept on the executors, so
+    a micro-batch's uniqueness check shuffles only its own candidate keys to them, never
+    the stored tables. Keys loaded by earlier committed batches are read from their
+    folders (key columns of loaded rows only).
     """
     spark: SparkSession = records.sparkSession
     sink = IngestSink(spark, sink_root, specs)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    base_keys = (I.stored_keys(stored, specs).repartition(parts, "table_name", "key_json")
+                 .persist(StorageLevel.MEMORY_AND_DISK))
 
     def land(batch: DataFrame, batch_id: int) -> None:
         if sink.log.is_committed(batch_id):
@@ -38,8 +57,8 @@ def start_ingest(records: DataFrame, stored: dict[str, DataFrame], sink_root: st
         # The batch is read by one branch per table, then judged twice: keep both.
         records_now = spread(batch).persist(StorageLevel.MEMORY_AND_DISK)
         judged = I.conform_all(records_now, specs).persist(StorageLevel.MEMORY_AND_DISK)
-        keys = sink.stored_with_loaded(stored, specs, before=batch_id)
-        sink.commit(batch_id, I.decide(judged, keys, specs))
+        earlier = _loaded_keys(sink.rows(before=batch_id), specs)
+        sink.commit(batch_id, I.decide(judged, base_keys, specs, loaded_keys=earlier))
         judged.unpersist()
         records_now.unpersist()
 
