@@ -3,7 +3,7 @@
 A payment earns round_half_even(payment_value / 10) points, rounded per payment before any
 sum. An order is eligible at time t when exactly `wait_days` whole 24-hour days have passed
 since its customer delivery, whatever its status. Balances add the day's award; customers
-without one keep their balance (or, in the literal form of the original update, lose it).
+without one keep their balance (or, in the literal single-statement form, lose it).
 The ledger form pays each order once however often and in whatever order days are run.
 """
 

@@ -54,7 +54,7 @@ def reward_balances(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
 
 
 def reward_balances_literal(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The original update taken literally: customers without an award get a null balance."""
+    """The single-statement update taken literally: customers without an award get null."""
     return R.apply_awards(read_entity(spark, data_dir, CUSTOMERS),
                           _awards(spark, data_dir, as_of), no_award="null")
 

@@ -24,9 +24,3 @@ def data_root():
 @pytest.fixture(scope="session")
 def sf001(data_root):
     return f"{data_root}/sf0.01"
-
-
-@pytest.fixture(scope="session")
-def odd_dir(data_root):
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") \
-        if not os.path.isdir(f"{data_root}/odd") else f"{data_root}/odd"

@@ -4,7 +4,6 @@ import json
 import os
 import tempfile
 
-import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from souk.operators import checks as C
