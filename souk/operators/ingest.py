@@ -282,3 +282,15 @@ SELECT batch_id, {_TARGET_SQL} AS table_name, CAST(COUNT(*) AS BIGINT) AS record
        CAST(COUNT(DISTINCT partition_key) AS BIGINT) AS raw_keys
 FROM stream_records GROUP BY 1, 2
 """
+
+DECODE_RECORDS_SQL = """
+WITH d AS (
+  SELECT seq, partition_key,
+         CASE WHEN regexp_full_match(data, '[A-Za-z0-9+/]*={0,2}') AND length(data) % 4 = 0
+              THEN try(decode(from_base64(data))) END AS decoded
+  FROM stream_records)
+SELECT seq, partition_key, decoded,
+       CASE WHEN decoded IS NOT NULL AND json_valid(decoded)
+            THEN json_type(decoded) = 'OBJECT' ELSE false END AS is_object
+FROM d
+"""
