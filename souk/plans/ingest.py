@@ -1,8 +1,8 @@
 """Ingest jobs over the delivered record stream, run as one batch over stored records.
 
 The streaming form (souk.streaming.ingest) runs the same classification per micro-batch.
-Landed rows go to an IngestSink: per target table and for the quarantine, append-only
-folders published together by one commit marker per batch.
+Verdicts go to an IngestSink: one append-only folder per batch, split by destination (each
+target table and the quarantine) and published by one commit marker.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from souk.functions.codec import encode_base64_text
 from souk.operators import ingest as I
 from souk.schemas import (CUSTOMERS, ENTITIES, ITEMS, ORDERS, PAYMENTS, PRODUCT_CATEGORIES,
-                          PRODUCTS, REVIEWS, SELLERS, STREAM_RECORDS_SCHEMA, EntitySpec)
+                          PRODUCTS, REVIEWS, SELLERS, EntitySpec)
 from souk.session import new_work_dir
 from souk.sources.tables import read_entity, read_table, spread
 from souk.sources.versioned import BatchLog, VersionedTable
@@ -59,12 +59,6 @@ class IngestSink:
     def quarantine(self, before: int | None = None) -> DataFrame:
         return I.rejected_rows(self.rows(before))
 
-    def stored_with_loaded(self, base: dict[str, DataFrame], specs, before: int) -> dict:
-        """Initial stored keys plus the keys committed by batches before `before`."""
-        rows = self.rows(before)
-        return {s.name: base[s.name].select(*s.key).unionByName(
-            I.loaded_rows(rows, s).select(*s.key)) for s in specs}
-
     def commit(self, batch_id: int, verdicts: DataFrame) -> bool:
         cols = [F.col(f.name).cast(f.dataType) if f.name in verdicts.columns
                 else F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields]
@@ -199,5 +193,3 @@ def multiplex_tables(spark: SparkSession, data_dir: str, root: str | None = None
         f"{root or new_work_dir(spark, 'multiplexed')}/records")
     return records
 
-
-STREAM_SOURCE_SCHEMA = STREAM_RECORDS_SCHEMA
