@@ -67,7 +67,7 @@ class IngestSink:
 
 
 def _records(spark, data_dir):
-    return spread(read_table(spark, data_dir, "stream_records"))
+    return read_table(spark, data_dir, "stream_records")
 
 
 def stored_tables(spark: SparkSession, data_dir: str, specs=ENTITIES) -> dict[str, DataFrame]:
@@ -76,7 +76,7 @@ def stored_tables(spark: SparkSession, data_dir: str, specs=ENTITIES) -> dict[st
 
 def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered payload decoded to text, flagged when it is one JSON object."""
-    return I.decode_records(_records(spark, data_dir))
+    return I.decode_records(spread(_records(spark, data_dir)))
 
 
 def route_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +92,12 @@ def batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_batch(spark: SparkSession, data_dir: str, specs=ENTITIES,
                  root: str | None = None) -> IngestSink:
     """Classify all stored records as one batch and commit loaded rows and rejects."""
-    judged = I.conform_all(_records(spark, data_dir), specs).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    records = _records(spark, data_dir)
+    if len(specs) == 1:
+        # one branch: spread a small input over the cores; with one branch per table the
+        # branches already run side by side
+        records = spread(records)
+    judged = I.conform_all(records, specs).persist(StorageLevel.MEMORY_AND_DISK)
     sink = IngestSink(spark, root or new_work_dir(spark, "ingest"), specs)
     sink.commit(0, I.decide(judged, stored_tables(spark, data_dir, specs), specs))
     judged.unpersist()
@@ -167,7 +171,7 @@ def bulk_append(spark: SparkSession, data_dir: str, root: str | None = None) ->
     Accepted rows are appended to a new version of the customers table below `root`.
     """
     customers = read_entity(spark, data_dir, CUSTOMERS)
-    judged = I.append_customers(_records(spark, data_dir), customers)
+    judged = I.append_customers(spread(_records(spark, data_dir)), customers)
     table = VersionedTable(spark, f"{root or new_work_dir(spark, 'append')}/customers")
     table.commit(customers.unionByName(
         judged.where("accepted").select(*CUSTOMERS.column_names)))

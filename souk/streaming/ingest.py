@@ -17,7 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 from souk.operators import ingest as I
 from souk.plans.ingest import IngestSink
 from souk.schemas import ENTITIES
-from souk.sources.tables import spread
 from souk.streaming.common import with_trigger
 
 # Delivery window of the record stream.
@@ -54,8 +53,9 @@ def start_ingest(records: DataFrame, stored: dict[str, DataFrame], sink_root: st
     def land(batch: DataFrame, batch_id: int) -> None:
         if sink.log.is_committed(batch_id):
             return
-        # The batch is read by one branch per table, then judged twice: keep both.
-        records_now = spread(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        # The batch is read by one branch per table (the branches run in parallel),
+        # then judged twice: keep both.
+        records_now = batch.persist(StorageLevel.MEMORY_AND_DISK)
         judged = I.conform_all(records_now, specs).persist(StorageLevel.MEMORY_AND_DISK)
         earlier = _loaded_keys(sink.rows(before=batch_id), specs)
         sink.commit(batch_id, I.decide(judged, base_keys, specs, loaded_keys=earlier))
