@@ -138,3 +138,23 @@ def test_bulk_append_first_arrival_and_stored_keys_win(spark, sf001):
 
 def brute_records(spark, d):
     return spark.read.parquet(f"{d}/stream_records.parquet")
+
+
+def test_reconcile_statuses(spark):
+    import datetime as dt
+    from souk.operators.replica_views import reconcile
+    t = dt.datetime(2026, 1, 1, 10, 0, 0)
+    # made-up orders on both sides
+    replica = spark.createDataFrame([
+        ("same", "c", "delivered", t, None, None, None, None),
+        ("diff", "c", "shipped", t, None, None, None, None),
+        ("only_r", "c", None, None, None, None, None, None)], ORDERS.schema)
+    snapshot = spark.createDataFrame([
+        ("same", "c", "delivered", t, None, None, None, None),
+        ("diff", "c", "delivered", t + dt.timedelta(microseconds=1), None, None, None, None),
+        ("only_s", None, None, None, None, None, None, None)], ORDERS.schema)
+    got = {(r.order_id, r.status, r.differing_columns)
+           for r in reconcile(replica, snapshot, ORDERS).collect()}
+    assert got == {("diff", "differs", 2), ("only_r", "replica_only", None),
+                   ("only_s", "snapshot_only", None)}
+    assert reconcile(snapshot, snapshot, ORDERS).count() == 0
