@@ -294,3 +294,38 @@ SELECT seq, partition_key, decoded,
             THEN json_type(decoded) = 'OBJECT' ELSE false END AS is_object
 FROM d
 """
+
+# Reference SQL (DuckDB) for the typed load of product categories: strict base64, one JSON
+# object, fields matched ignoring case (last wins), JSON strings only, at most 255
+# characters, then the first arrival per name among valid records unless already stored.
+LOAD_CATEGORIES_SQL = """
+WITH r AS (
+  SELECT seq, data FROM stream_records WHERE lower(partition_key) = 'product_categories'),
+d AS (
+  SELECT seq, CASE WHEN regexp_full_match(data, '[A-Za-z0-9+/]*={0,2}') AND length(data) % 4 = 0
+                   THEN try(decode(from_base64(data))) END AS t
+  FROM r),
+o AS (
+  SELECT seq, json(t) AS j FROM d
+  WHERE t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT'),
+f AS (
+  SELECT seq, j,
+         list_filter(json_keys(j), lambda k: lower(k) = 'product_category_name')[-1] AS k1,
+         list_filter(json_keys(j), lambda k: lower(k) = 'product_category_name_english')[-1] AS k2
+  FROM o),
+v AS (
+  SELECT seq, json_extract(j, '$."' || k1 || '"') AS v1, json_extract(j, '$."' || k2 || '"') AS v2
+  FROM f),
+typed AS (
+  SELECT seq, json_extract_string(v1, '$') AS s1,
+         CASE WHEN v2 IS NOT NULL AND json_type(v2) = 'VARCHAR' THEN json_extract_string(v2, '$') END AS s2
+  FROM v
+  WHERE v1 IS NOT NULL AND json_type(v1) = 'VARCHAR'
+    AND (v2 IS NULL OR json_type(v2) IN ('NULL', 'VARCHAR'))),
+valid AS (
+  SELECT * FROM typed WHERE length(s1) <= 255 AND coalesce(length(s2), 0) <= 255),
+firsts AS (SELECT s1, min(seq) AS seq FROM valid GROUP BY s1)
+SELECT valid.seq, valid.s1 AS product_category_name, valid.s2 AS product_category_name_english
+FROM valid JOIN firsts ON valid.seq = firsts.seq
+WHERE NOT EXISTS (SELECT 1 FROM product_categories p WHERE p.product_category_name = valid.s1)
+"""
