@@ -12,7 +12,8 @@ component. It goes in steps that each leave far fewer documents to the next:
    each shingle left out. Segments where that costs least get these one-deletion
    neighbourhoods, which allows for fewer segments.
 3. Meetings. Under each key, all sets are compared with one of them, the most common. Only
-   keys whose sets do not turn out to be one component need other pairs compared.
+   keys whose sets do not turn out to be one component need other pairs compared, and of
+   these only pairs whose parity bits leave room for the similarity.
 
 Sets are compared exactly, on 64-bit hashes of their shingles.
 """
@@ -95,18 +96,24 @@ def _own_shingles(shingles: DataFrame) -> DataFrame:
             .agg(F.max("n").alias("n"), F.sum(F.when(F.col("n") == 0, 1).otherwise(0)).alias("own")))
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """For each of 512 classes of shingles, whether the set has an odd number of them, as bits."""
+    return np.packbits(np.bincount(shingles & 511, minlength=512).astype(np.uint8) & 1).view(np.int64)
+
+
 def _sets(docs: DataFrame, size: int) -> DataFrame:
-    """(doc, shingles, digest): every document's set, and a 128-bit hash that tells equal ones."""
+    """(doc, shingles, bits, digest): every document's set, its parities, and a 128-bit hash that tells equal sets."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in text_slices(batch.column(1)):
                 part = batch.slice(start, stop - start)
                 sets = shingle_sets(part.column(1), size)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), _lists(sets), pa.array([xxhash.xxh3_128_hexdigest(s.tobytes()) for s in sets])],
-                    ["doc", "shingles", "digest"])
+                    [part.column(0), _lists(sets), _lists([_parities(s) for s in sets]),
+                     pa.array([xxhash.xxh3_128_hexdigest(s.tobytes()) for s in sets])],
+                    ["doc", "shingles", "bits", "digest"])
 
-    return docs.mapInArrow(emit, "doc long, shingles array<long>, digest string")
+    return docs.mapInArrow(emit, "doc long, shingles array<long>, bits array<long>, digest string")
 
 
 def size_bands(largest: int, percent: int) -> list[int]:
@@ -185,6 +192,12 @@ def _may_link(percent: int) -> Column:
     return 100 * common >= percent * (F.col("x.n") + F.col("y.n") - common)
 
 
+def _few_odd(percent: int) -> Column:
+    """Whether the parities of x and y differ in no more classes than similar sets have differences."""
+    odd = sum((F.bit_count(F.get("x_bits", F.lit(k)).bitwiseXOR(F.get("y_bits", F.lit(k)))) for k in range(8)), F.lit(0))
+    return odd * (100 + percent) <= (100 - percent) * (F.col("x.n") + F.col("y.n"))
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar."""
     one, other = (sets.select(F.col("doc").alias(k), F.col("shingles").alias(f"{k}_set")) for k in "ab")
@@ -213,14 +226,15 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     classes = settle(sets.groupBy("digest").agg(F.min("doc").alias("class")), "classes")
     copies = sets.select("doc", "digest").join(classes, "digest").where("doc <> class").select(F.col("doc").alias("a"), F.col("class").alias("b"))
     left = sets.join(classes.select(F.col("class").alias("doc")), "doc", "left_semi").dropDuplicates(["doc"])
-    left = settle(left.select("doc", F.size("shingles").cast("long").alias("n"), "shingles"), "distinct-sets")
+    left = settle(left.select("doc", F.size("shingles").cast("long").alias("n"), "shingles", "bits"), "distinct-sets")
     for _ in range(2):  # sets that leave make more shingles of others their own
         own = _own_shingles(left.select("doc", F.explode("shingles").alias("shingle"), F.lit(0).alias("n"))).select("doc", "own")
-        left = settle(left.select("doc", "n", "shingles").join(own, "doc", "left")
+        left = settle(left.select("doc", "n", "shingles", "bits").join(own, "doc", "left")
                       .withColumn("own", F.coalesce("own", F.lit(0))).where(has_chance), "hopeful-sets")
     # 2. Keys of segments and their neighbourhoods.
     bands = size_bands(left.agg(F.max("n")).first()[0] or 1, percent)
-    keys = settle(_segment_keys(left, bands, percent, _costs(_segment_keys(left, bands, percent, None))), "segment-keys")
+    keys = settle(_segment_keys(left, bands, percent, _costs(_segment_keys(left, bands, percent, None)))
+                  .select("key", "cut", "doc", "n", "own"), "segment-keys")
     # 3. All sets of a key against the one with the fewest own shingles.
     x, y = (F.struct("doc", "n", "own").alias(k) for k in "xy")
     centres = (keys.groupBy("key").agg(F.min(F.when(~F.col("cut"), F.struct("own", "doc", "n"))).alias("c"), F.count("*").alias("sets"))
@@ -234,10 +248,11 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     labelled = keys.join(parts.withColumnRenamed("node", "doc"), "doc", "left").withColumn("label", label)
     mixed_keys = (labelled.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most"), F.min("cut").alias("cut"))
                   .where("least <> most and not cut").select("key"))
-    open_keys = settle(labelled.join(mixed_keys, "key").select("key", "cut", "doc", "n", "own", "label"), "open-keys")
-    rest = (open_keys.where("not cut").select("key", x, F.col("label").alias("x_label"))
-            .join(open_keys.select("key", y, F.col("label").alias("y_label")), "key")
-            .where((F.col("x_label") != F.col("y_label")) & _may_link(percent)).select(*pair).distinct())
+    open_keys = settle(labelled.join(mixed_keys, "key").select("key", "cut", "doc", "n", "own", "label")
+                       .join(left.select("doc", "bits"), "doc"), "open-keys")
+    rest = (open_keys.where("not cut").select("key", x, F.col("label").alias("x_label"), F.col("bits").alias("x_bits"))
+            .join(open_keys.select("key", y, F.col("label").alias("y_label"), F.col("bits").alias("y_bits")), "key")
+            .where((F.col("x_label") != F.col("y_label")) & _may_link(percent) & _few_odd(percent)).select(*pair).distinct())
     every = connected_components(links.union(_links(rest, left, percent)).union(copies))
     return (texts.select("doc").join(sizes.select("doc", "n"), "doc", "left").join(every.withColumnRenamed("node", "doc"), "doc", "left")
             .select(F.col("doc").alias("doc_id"), F.coalesce("n", F.lit(0)).alias("n_shingles"), F.coalesce("component", "doc").alias("component_id")))
