@@ -21,14 +21,24 @@ from souk.llm.storage import settle
 MIN_WORDS = 5
 
 
-def _halves(words: Column) -> Column:
-    """Keys of which lines within one edit share at least one."""
-    n = F.size(words)
-    keys = [F.xxhash64(F.lit(side), size, part(size)) for side, size, part in [
-        ("first", F.floor(n / 2).cast("int"), lambda k: F.slice(words, 1, k)),
-        ("first", F.floor((n - 1) / 2).cast("int"), lambda k: F.slice(words, 1, k)),
-        ("last", F.ceil(n / 2).cast("int"), lambda k: F.slice(words, n - k + 1, k)),
-        ("last", F.ceil((n - 1) / 2).cast("int"), lambda k: F.slice(words, n - k + 1, k))]]
+def _single_spaced(line: Column) -> Column:
+    """The words of a line with one space between them."""
+    odd = F.contains(line, F.lit("  "))
+    for blank in "\t\x0b\x0c\r":
+        odd |= F.contains(line, F.lit(blank))
+    return F.trim(F.when(odd, F.regexp_replace(line, r"[\x20\x09-\x0D]+", " ")).otherwise(line))
+
+
+def _spaces(line: Column) -> Column:
+    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
+
+
+def _halves(line: Column, n: Column) -> Column:
+    """Keys of which lines within one edit share at least one; `n` is the number of words."""
+    keys = []
+    for size in (n, n - 1):
+        for side, count in (("first", F.floor(size / 2)), ("last", -F.ceil(size / 2))):
+            keys.append(F.xxhash64(F.lit(side), F.call_function("substring_index", line, F.lit(" "), count.cast("int"))))
     return F.array_distinct(F.array(*keys))
 
 
@@ -45,30 +55,19 @@ def _within_one_edit(one: Column, other: Column) -> Column:
     return (longer - shorter <= 1) & (drop(one) == drop(other))
 
 
-def lines_near_earlier(lines: DataFrame) -> DataFrame:
-    """The distinct lines that are one edit away from an earlier one.
-
-    `lines` holds (first, words): where a line first occurs, by which lines are ordered, and
-    its words. Returns (first).
-    """
-    halves = lines.select("first", F.explode(_halves(F.col("words"))).alias("half"))
-    shared = (halves.groupBy("half").agg(F.min("first").alias("least"), F.max("first").alias("most"))
-              .where("least < most").select("half"))
-    hopeful = settle(lines.join(halves.join(shared, "half", "left_semi").select("first").distinct(), "first"), "hopeful-lines")
+def _near_earlier(hopeful: DataFrame) -> DataFrame:
+    """The lines of `hopeful` (first, words) that are one edit away from an earlier one: (first)."""
     whole = hopeful.select("first", F.xxhash64("words").alias("rest"))
-    cut = (hopeful.select("first", "words", F.explode(F.sequence(F.lit(1), F.size("words"))).alias("place"))
-           .select("first", "place", F.xxhash64(_without(F.col("words"), F.col("place"))).alias("rest")))
+    cut = settle(hopeful.select("first", "words", F.explode(F.sequence(F.lit(1), F.size("words"))).alias("place"))
+                 .select("first", "place", F.xxhash64(_without(F.col("words"), F.col("place"))).alias("rest")), "cut-lines")
     earliest = F.min("first").alias("earliest")
     meetings = [
         cut.join(cut.groupBy("rest", "place").agg(earliest), ["rest", "place"]),  # another word at one place
         cut.join(whole.groupBy("rest").agg(earliest), "rest"),  # one word more than an earlier line
         whole.join(cut.groupBy("rest").agg(earliest), "rest"),  # one word less
     ]
-    pairs = None
-    for met in meetings:
-        met = met.where("earliest < first").select("first", "earliest")
-        pairs = met if pairs is None else pairs.union(met)
-    return (pairs.distinct().join(hopeful, "first")
+    one_less, one_more, other = (met.where("earliest < first").select("first", "earliest") for met in meetings)
+    return (one_less.union(one_more).union(other).distinct().join(hopeful, "first")
             .join(hopeful.select(F.col("first").alias("earliest"), F.col("words").alias("other")), "earliest")
             .where(_within_one_edit(F.col("words"), F.col("other"))).select("first").distinct())
 
@@ -77,25 +76,32 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """Remove from every text the lines that repeat an earlier line of any document.
 
     A line repeats another if their words are equal or one word inserted, deleted or replaced
-    makes them so. Documents are ordered by doc_id, null first, and lines by their place. Lines
-    of fewer than MIN_WORDS words stay, and so do null and empty texts. Returns the rows and
-    columns of `docs` with the remaining lines as `text`; a document whose lines all repeat
-    is left with an empty text. Rows equal in doc_id and text count as one document.
+    makes them so. Documents are ordered by doc_id, and lines by their place. Lines of fewer
+    than MIN_WORDS words stay, and so do null and empty texts and those without a doc_id.
+    Returns the rows and columns of `docs` with the remaining lines as `text`; a document
+    whose lines all repeat is left with an empty text. Rows that share a doc_id must be equal.
     """
-    lines = (docs.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode_outer(F.split("text", r"\n")).alias("pos", "line"))
-             .select(F.struct("doc_id", "version", "pos").alias("at"),
-                     F.filter(F.split("line", r"[\x20\x09-\x0D]+"), lambda w: w != "").alias("words"))
-             .where(F.size("words") >= MIN_WORDS))
-    first = F.min("at").alias("first")
-    near = lines_near_earlier(lines.groupBy("words").agg(first))
-    # Two independent hashes stand for a line's words, so that only they are shuffled.
-    hashed = lines.select("at", F.xxhash64("words").alias("one"), F.xxhash64(F.lit("again"), "words").alias("two"))
-    copies = (hashed.join(hashed.groupBy("one", "two").agg(first), ["one", "two"]).where("at <> first").select("at"))
-    dropped = (copies.union(near).groupBy("at.doc_id", "at.version").agg(F.collect_set("at.pos").alias("dropped"))
-               .withColumnsRenamed({"doc_id": "dropped_from", "version": "dropped_version"}))
-    split = F.split("text", r"\n")
+    lines = (docs.where("doc_id is not null")
+             .select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("pos", "line"))
+             .select("doc_id", "pos", _single_spaced(F.col("line")).alias("line"))
+             .where(_spaces(F.col("line")) >= MIN_WORDS - 1))
+    # Two independent hashes stand for a line, so that its text is moved only where it is needed.
+    one, two, at = F.xxhash64("line").alias("one"), F.xxhash64(F.lit("again"), "line").alias("two"), F.struct("doc_id", "pos").alias("at")
+    places = lines.select(one, two, at)
+    firsts = settle(places.groupBy("one", "two").agg(F.min("at").alias("first"), F.count("*").alias("times")), "lines")
+    halves = settle(lines.select(one, F.explode_outer(_halves(F.col("line"), _spaces(F.col("line")) + 1)).alias("half")), "half-lines")
+    shared = (halves.groupBy("half").agg(F.min("one").alias("least"), F.max("one").alias("most"))
+              .where("least < most").select("half"))
+    chosen = settle(firsts.join(halves.join(shared, "half", "left_semi").select("one").distinct(), "one", "left_semi")
+                    .select("first.doc_id", "first.pos", F.col("first")), "hopeful-places")
+    hopeful = settle(lines.join(chosen, ["doc_id", "pos"]).select("first", F.split("line", " ").alias("words")).dropDuplicates(["first"]),
+                     "hopeful-lines")
+    copies = places.join(firsts.where("times > 1").select("one", "two", "first"), ["one", "two"]).where("at <> first").select("at")
+    near = _near_earlier(hopeful).select(F.col("first").alias("at"))
+    dropped = copies.union(near).groupBy(F.col("at.doc_id").alias("dropped_from")).agg(F.collect_set("at.pos").alias("dropped"))
+    split = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("dropped"))
     text = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(split, i)), "\n"))
-    same = F.col("doc_id").eqNullSafe(F.col("dropped_from")) & (F.xxhash64("text") == F.col("dropped_version"))
-    return docs.join(dropped, same, "left").select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
+    return (docs.join(dropped, F.col("doc_id") == F.col("dropped_from"), "left")
+            .select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns]))
