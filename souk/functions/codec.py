@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Standard alphabet with '=' padding only at the end. Length must be a multiple of four;
 # both checks run without backtracking so long payloads cost linear time.
-BASE64_CHARS = r"^[A-Za-z0-9+/]*={0,2}$"
+BASE64_CHARS = r"^[A-Za-z0-9+/]*={0,2}\z"
 
 
 def is_base64(data: Column) -> Column:

@@ -44,12 +44,10 @@ def epoch_millis(value: str | dt.datetime | dt.date) -> int:
 def parse_wallclock(text: Column) -> Column:
     """Text in one of the accepted forms as TIMESTAMP_NTZ, else null (never fails)."""
     normal = F.regexp_replace(F.regexp_replace(text, "T", " "), "Z$", "")
-    return F.when(text.rlike(WALLCLOCK_PATTERN), F.try_to_timestamp(normal, F.lit(
-        "yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"))
+    return F.when(text.rlike(WALLCLOCK_PATTERN), normal.try_cast("timestamp_ntz"))
 
 
 def wallclock_text(ts: Column) -> Column:
     """'YYYY-MM-DD HH:MM:SS', with '.ffffff' appended only when the time has a fraction."""
-    whole = F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
-    return F.when(F.date_format(ts, "SSSSSS") == "000000", whole).otherwise(
-        F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    text = ts.cast("string")
+    return F.when(F.contains(text, F.lit(".")), F.rpad(text, 26, "0")).otherwise(text)

@@ -17,10 +17,20 @@ NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
+def is_one_object(text: Column) -> Column:
+    """Whether text that begins with a JSON object holds nothing after it.
+
+    Parsers stop after the first value. So the text is put first in an array with one and with
+    two more items: only a single value gives two and three items.
+    """
+    items = lambda more: F.json_array_length(F.concat(F.lit("["), text, F.lit(more)))
+    return F.coalesce(text.rlike(r"^\s*\{") & (items(",0]") == 2) & (items(",0,0]") == 3), F.lit(False))
+
+
 def parse_object(text: Column) -> Column:
     """`map<string, variant>` of text holding exactly one JSON object, else null."""
-    whole_object = text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
-    return F.when(whole_object, F.from_json(text, "map<string,variant>"))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.when(is_one_object(text), F.from_json(text, "map<string,variant>", strict))
 
 
 def lowered_entries(obj: Column) -> Column:

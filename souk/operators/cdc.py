@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from souk.functions.json_fields import is_one_object
 from souk.schemas import LOG_TABLES, REPLICA_COLUMNS
 
 MESSAGE_ID = ("topic", "topic_partition", "log_offset")
@@ -51,7 +52,7 @@ def parse_messages(change_log: DataFrame) -> DataFrame:
         F.try_variant_get("_meta", "$.key", "variant").alias("_key"),
         F.try_variant_get("_content", "$.payload", "variant").alias("_wrapped"),
         (F.col("_content").isNotNull()
-         & F.ltrim(F.col("record_content")).startswith("{")).alias("_is_object"))
+         & is_one_object(F.col("record_content"))).alias("_is_object"))
     wrapped = F.col("_wrapped")
     event = F.when(F.col("_is_object"), F.when(
         _present(wrapped) & F.schema_of_variant(wrapped).startswith("OBJECT"),

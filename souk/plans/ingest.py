@@ -7,6 +7,8 @@ target table and the quarantine) and published by one commit marker.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +50,7 @@ class IngestSink:
     def __init__(self, spark: SparkSession, root: str, specs=ENTITIES):
         self.spark = spark
         self.log = BatchLog(spark, root)
+        self.specs = specs
         self.schema = verdict_schema(specs)
 
     def rows(self, before: int | None = None) -> DataFrame:
@@ -56,6 +59,13 @@ class IngestSink:
     def loaded(self, spec: EntitySpec, before: int | None = None) -> DataFrame:
         return I.loaded_rows(self.rows(before), spec)
 
+    def loaded_keys(self, before: int | None = None) -> DataFrame:
+        """(table_name, key_json) of the rows that earlier batches loaded."""
+        loaded = self.rows(before).where(F.col("dest") != I.QUARANTINE)
+        return reduce(DataFrame.unionByName, [
+            I.loaded_rows(loaded, s).select(F.lit(s.name).alias("table_name"),
+                                            I.key_json(s).alias("key_json")) for s in self.specs])
+
     def quarantine(self, before: int | None = None) -> DataFrame:
         return I.rejected_rows(self.rows(before))
 
@@ -91,7 +101,10 @@ def batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_batch(spark: SparkSession, data_dir: str, specs=ENTITIES,
                  root: str | None = None) -> IngestSink:
-    """Classify all stored records as one batch and commit loaded rows and rejects."""
+    """Classify all stored records as the next batch and commit loaded rows and rejects.
+
+    With the `root` of an earlier run, rows that it loaded stay and count as stored.
+    """
     records = _records(spark, data_dir)
     if len(specs) == 1:
         # one branch: spread a small input over the cores; with one branch per table the
@@ -99,7 +112,11 @@ def ingest_batch(spark: SparkSession, data_dir: str, specs=ENTITIES,
         records = spread(records)
     judged = I.conform_all(records, specs).persist(StorageLevel.MEMORY_AND_DISK)
     sink = IngestSink(spark, root or new_work_dir(spark, "ingest"), specs)
-    sink.commit(0, I.decide(judged, stored_tables(spark, data_dir, specs), specs))
+    batch_id = max(sink.log.batches(), default=-1) + 1
+    verdicts = I.decide(judged, stored_tables(spark, data_dir, specs), specs,
+                        loaded_keys=sink.loaded_keys() if batch_id else None)
+    if not sink.commit(batch_id, verdicts):
+        raise RuntimeError(f"another run has committed batch {batch_id}; nothing was loaded")
     judged.unpersist()
     return sink
 

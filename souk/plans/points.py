@@ -87,7 +87,8 @@ class PointsLedger:
         batches = self.log.batches()
         batch_id = (max(batches) + 1) if batches else 0
         new = new.select([F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields])
-        self.log.commit(batch_id, {"ledger": new})
+        if not self.log.commit(batch_id, {"ledger": new}):
+            raise RuntimeError(f"another run has committed batch {batch_id}; no points were paid")
         return self.log.read_batch("ledger", LEDGER_SCHEMA, batch_id)
 
 

@@ -73,9 +73,12 @@ class ReplicaStore:
         return rows.withColumn("bucket", cdc.key_bucket(self.buckets))
 
     def bootstrap(self, change_log: DataFrame, applied_at_ms: int | None = None,
-                  version: int = 0) -> int:
-        """Build the replica from a whole log as `version`."""
-        rows = cdc.bootstrap(change_log, applied_at_ms or now_ms())
+                  version: int | None = None) -> int:
+        """Build the replica from a whole log as `version` (default: next), replacing the last."""
+        if version is None:
+            latest = self.table.latest()
+            version = 0 if latest is None else latest + 1
+        rows = cdc.bootstrap(change_log, now_ms() if applied_at_ms is None else applied_at_ms)
         return self.table.commit(self._with_bucket(rows), version)
 
     def merge(self, change_log: DataFrame, applied_at_ms: int | None = None,
@@ -93,7 +96,8 @@ class ReplicaStore:
         touched = [(r.table_name, r.bucket) for r in
                    events.select("table_name", "bucket").distinct().collect()]
         stored = self.stored(version=base, parts=touched) if base is not None else None
-        rows = cdc.merge_events(stored, events.drop("bucket"), applied_at_ms or now_ms())
+        rows = cdc.merge_events(stored, events.drop("bucket"),
+                                now_ms() if applied_at_ms is None else applied_at_ms)
         self.table.commit(self._with_bucket(rows), version, base=base)
         events.unpersist()
         return version

@@ -43,21 +43,22 @@ class _Fs:
         return sorted(s.getPath().getName() for s in self._fs.listStatus(p))
 
     def create_exclusive(self, path: str, text: str) -> bool:
-        """Write a small file unless it exists; True when this call created it."""
-        p = self._path(path)
-        if self._fs.exists(p):
+        """Publish a small, complete file unless it exists; True when this call created it."""
+        final, scratch = self._path(path), self._path(f"{path}.{uuid.uuid4().hex}.tmp")
+        if self._fs.exists(final):
             return False
-        try:
-            out = self._fs.create(p, False)
-        except Exception as exc:  # an existing file raises FileAlreadyExistsException
-            if self._fs.exists(p):
-                return False
-            raise exc
+        out = self._fs.create(scratch, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
-        return True
+        # A crash before the rename leaves nothing that readers see.
+        return not self._fs.exists(final) and self._fs.rename(scratch, final)
+
+    def publish(self, path: str, text: str) -> None:
+        """create_exclusive() that fails when another run got there first."""
+        if not self.create_exclusive(path, text):
+            raise RuntimeError(f"another run has committed {path}; nothing was published")
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
@@ -114,8 +115,8 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{rel}")
-        self.fs.create_exclusive(f"{self.root}/{MARKERS}/{_marker_name(version)}",
-                                 json.dumps({"version": version, "path": rel}))
+        self.fs.publish(f"{self.root}/{MARKERS}/{_marker_name(version)}",
+                        json.dumps({"version": version, "path": rel}))
         return version
 
 
@@ -246,6 +247,6 @@ class BucketedTable:
             for bucket in self.fs.list_names(f"{self.root}/{rel}/{group}"):
                 if bucket.startswith("bucket="):
                     manifest[f"{group}/{bucket}"] = rel
-        self.fs.create_exclusive(f"{self.root}/{MARKERS}/{_marker_name(version)}",
-                                 json.dumps({"version": version, "parts": manifest}))
+        self.fs.publish(f"{self.root}/{MARKERS}/{_marker_name(version)}",
+                        json.dumps({"version": version, "parts": manifest}))
         return version

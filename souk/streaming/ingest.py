@@ -7,11 +7,8 @@ stream was cut into batches. A batch lands in all tables and the quarantine at o
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from souk.operators import ingest as I
@@ -23,14 +20,6 @@ from souk.streaming.common import with_trigger
 INGEST_TRIGGER = "10 seconds"
 
 
-def _loaded_keys(rows: DataFrame, specs) -> DataFrame:
-    """(table_name, key_json) of the loaded rows among verdict rows."""
-    loaded = rows.where(F.col("dest") != I.QUARANTINE)
-    return reduce(DataFrame.unionByName, [
-        I.loaded_rows(loaded, s).select(F.lit(s.name).alias("table_name"),
-                                        I.key_json(s).alias("key_json")) for s in specs])
-
-
 def start_ingest(records: DataFrame, stored: dict[str, DataFrame], sink_root: str,
                  checkpoint: str, trigger: str | None = INGEST_TRIGGER,
                  available_now: bool = False, specs=ENTITIES) -> StreamingQuery:
@@ -57,7 +46,7 @@ def start_ingest(records: DataFrame, stored: dict[str, DataFrame], sink_root: st
         # then judged twice: keep both.
         records_now = batch.persist(StorageLevel.MEMORY_AND_DISK)
         judged = I.conform_all(records_now, specs).persist(StorageLevel.MEMORY_AND_DISK)
-        earlier = _loaded_keys(sink.rows(before=batch_id), specs)
+        earlier = sink.loaded_keys(before=batch_id)
         sink.commit(batch_id, I.decide(judged, base_keys, specs, loaded_keys=earlier))
         judged.unpersist()
         records_now.unpersist()
