@@ -33,13 +33,21 @@ def _spaces(line: Column) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
 
 
+def _once(value: Column) -> Column:
+    """The value as the output of a generator, so that later uses do not compute it again."""
+    return F.explode_outer(F.array(value))
+
+
 def _halves(line: Column, n: Column) -> Column:
-    """Keys of which lines within one edit share at least one; `n` is the number of words."""
-    keys = []
-    for size in (n, n - 1):
-        for side, count in (("first", F.floor(size / 2)), ("last", -F.ceil(size / 2))):
-            keys.append(F.xxhash64(F.lit(side), F.call_function("substring_index", line, F.lit(" "), count.cast("int"))))
-    return F.array_distinct(F.array(*keys))
+    """Keys of which lines within one edit share at least one; `n` is the number of words.
+
+    They are the first and the last half of the line, and that half which the line would have
+    with one word less.
+    """
+    even, half = n % 2 == 0, F.floor(n / 2).cast("int")
+    part = lambda count: F.call_function("substring_index", line, F.lit(" "), count)
+    return F.array(F.xxhash64(F.lit(True), part(half)), F.xxhash64(F.lit(False), part(half - n)),
+                   F.xxhash64(even, part(F.when(even, half - 1).otherwise(-half))))
 
 
 def _without(words: Column, place: Column) -> Column:
@@ -56,10 +64,12 @@ def _within_one_edit(one: Column, other: Column) -> Column:
 
 
 def _near_earlier(hopeful: DataFrame) -> DataFrame:
-    """The lines of `hopeful` (first, words) that are one edit away from an earlier one: (first)."""
-    whole = hopeful.select("first", F.xxhash64("words").alias("rest"))
-    cut = settle(hopeful.select("first", "words", F.explode(F.sequence(F.lit(1), F.size("words"))).alias("place"))
-                 .select("first", "place", F.xxhash64(_without(F.col("words"), F.col("place"))).alias("rest")), "cut-lines")
+    """The lines of `hopeful` (first, line, n words) that are one edit away from an earlier one: (first)."""
+    whole = hopeful.select("first", F.xxhash64("line").alias("rest"))
+    left = lambda count: F.call_function("substring_index", "line", F.lit(" "), count)
+    rest = F.trim(F.concat(left(F.col("place") - 1), F.lit(" "), left(F.col("place") - F.col("n"))))
+    cut = settle(hopeful.select("first", "line", "n", F.explode(F.sequence(F.lit(1), "n")).alias("place"))
+                 .select("first", "place", F.xxhash64(rest).alias("rest")), "cut-lines")
     earliest = F.min("first").alias("earliest")
     meetings = [
         cut.join(cut.groupBy("rest", "place").agg(earliest), ["rest", "place"]),  # another word at one place
@@ -67,8 +77,9 @@ def _near_earlier(hopeful: DataFrame) -> DataFrame:
         whole.join(cut.groupBy("rest").agg(earliest), "rest"),  # one word less
     ]
     one_less, one_more, other = (met.where("earliest < first").select("first", "earliest") for met in meetings)
-    return (one_less.union(one_more).union(other).distinct().join(hopeful, "first")
-            .join(hopeful.select(F.col("first").alias("earliest"), F.col("words").alias("other")), "earliest")
+    return (one_less.union(one_more).union(other).distinct()
+            .join(hopeful.select("first", F.split("line", " ").alias("words")), "first")
+            .join(hopeful.select(F.col("first").alias("earliest"), F.split("line", " ").alias("other")), "earliest")
             .where(_within_one_edit(F.col("words"), F.col("other"))).select("first").distinct())
 
 
@@ -81,27 +92,27 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     Returns the rows and columns of `docs` with the remaining lines as `text`; a document
     whose lines all repeat is left with an empty text. Rows that share a doc_id must be equal.
     """
-    lines = (docs.where("doc_id is not null")
-             .select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("pos", "line"))
-             .select("doc_id", "pos", _single_spaced(F.col("line")).alias("line"))
-             .where(_spaces(F.col("line")) >= MIN_WORDS - 1))
+    raw = docs.where("doc_id is not null").select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("pos", "line"))
     # Two independent hashes stand for a line, so that its text is moved only where it is needed.
-    one, two, at = F.xxhash64("line").alias("one"), F.xxhash64(F.lit("again"), "line").alias("two"), F.struct("doc_id", "pos").alias("at")
-    places = lines.select(one, two, at)
-    firsts = settle(places.groupBy("one", "two").agg(F.min("at").alias("first"), F.count("*").alias("times")), "lines")
-    halves = settle(lines.select(one, F.explode_outer(_halves(F.col("line"), _spaces(F.col("line")) + 1)).alias("half")), "half-lines")
+    lines = settle(raw.select("doc_id", "pos", _once(_single_spaced(F.col("line"))).alias("line"))
+                   .select("doc_id", "pos", "line", _once(_spaces(F.col("line")) + 1).alias("n")).where(F.col("n") >= MIN_WORDS)
+                   .select(F.struct("doc_id", "pos").alias("at"), F.xxhash64("line").alias("one"), F.xxhash64(F.lit("again"), "line").alias("two"),
+                           _halves(F.col("line"), F.col("n")).alias("halves")), "lines")
+    firsts = settle(lines.groupBy("one", "two").agg(F.min("at").alias("first"), F.count("*").alias("times")), "first-lines")
+    halves = lines.select("one", F.explode("halves").alias("half"))
     shared = (halves.groupBy("half").agg(F.min("one").alias("least"), F.max("one").alias("most"))
               .where("least < most").select("half"))
     chosen = settle(firsts.join(halves.join(shared, "half", "left_semi").select("one").distinct(), "one", "left_semi")
                     .select("first.doc_id", "first.pos", F.col("first")), "hopeful-places")
-    hopeful = settle(lines.join(chosen, ["doc_id", "pos"]).select("first", F.split("line", " ").alias("words")).dropDuplicates(["first"]),
-                     "hopeful-lines")
-    copies = places.join(firsts.where("times > 1").select("one", "two", "first"), ["one", "two"]).where("at <> first").select("at")
+    hopeful = settle(raw.join(chosen, ["doc_id", "pos"]).select("first", _once(_single_spaced(F.col("line"))).alias("line"))
+                     .withColumn("n", _spaces(F.col("line")) + 1).dropDuplicates(["first"]), "hopeful-lines")
+    copies = lines.join(firsts.where("times > 1").select("one", "two", "first"), ["one", "two"]).where("at <> first").select("at")
     near = _near_earlier(hopeful).select(F.col("first").alias("at"))
     dropped = copies.union(near).groupBy(F.col("at.doc_id").alias("dropped_from")).agg(F.collect_set("at.pos").alias("dropped"))
-    split = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("dropped"))
-    text = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(split, i)), "\n"))
-    return (docs.join(dropped, F.col("doc_id") == F.col("dropped_from"), "left")
-            .select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns]))
+    split = F.when(F.col("dropped").isNotNull(), F.split("doc.text", "\n"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), F.col("dropped"))
+    text = F.when(F.col("dropped").isNull(), F.col("doc.text")).otherwise(
+        F.array_join(F.transform(kept, lambda i: F.get("parts", i)), "\n"))
+    return (docs.select(F.struct("*").alias("doc")).join(dropped, F.col("doc.doc_id") == F.col("dropped_from"), "left")
+            .select("doc", "dropped", _once(split).alias("parts"))
+            .select(*[(text if c == "text" else F.col("doc").getField(c)).alias(c) for c in docs.columns]))

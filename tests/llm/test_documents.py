@@ -126,7 +126,7 @@ def test_lines_within_a_word_of_an_earlier_one_go(spark, none):
             if len(words) >= 5:
                 seen.append(words)
         expected[doc_id] = "\n".join(kept)
-    frame = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "1 as pos", "2 as dropped_from2")
+    frame = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "1 as pos", "2 as dropped", "3 as parts", "4 as doc")
     assert {r.doc_id: r.text for r in near_lines.drop_repeated_lines(frame).collect()} == expected
     assert near_lines.drop_repeated_lines(none).count() == 0
 
