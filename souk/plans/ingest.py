@@ -185,11 +185,12 @@ def load_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def bulk_append(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Customer records appended with customer_id kept unique: first arrival, stored keys win.
 
-    Accepted rows are appended to a new version of the customers table below `root`.
+    Accepted rows are appended to a new version of the customers table below `root`. Rows that
+    an earlier run appended there stay and count as stored.
     """
-    customers = read_entity(spark, data_dir, CUSTOMERS)
-    judged = I.append_customers(spread(_records(spark, data_dir)), customers)
     table = VersionedTable(spark, f"{root or new_work_dir(spark, 'append')}/customers")
+    customers = table.read_over(read_entity(spark, data_dir, CUSTOMERS), "customer_id")
+    judged = I.append_customers(spread(_records(spark, data_dir)), customers)
     table.commit(customers.unionByName(
         judged.where("accepted").select(*CUSTOMERS.column_names)))
     return judged.select("seq", "customer_id", "accepted")

@@ -43,12 +43,15 @@ def _awards(spark, data_dir, as_of):
 
 def reward_balances(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                     root: str | None = None) -> DataFrame:
-    """Every customer's balance after as_of's run; writes a new customers table version."""
-    customers = read_entity(spark, data_dir, CUSTOMERS)
+    """Every customer's balance after as_of's run; writes a new customers table version.
+
+    With the `root` of an earlier run, the points come on top of the balances that it left.
+    """
+    table = VersionedTable(spark, f"{root or new_work_dir(spark, 'balances')}/customers")
+    customers = table.read_over(read_entity(spark, data_dir, CUSTOMERS), "customer_id")
     balances = R.apply_awards(customers, _awards(spark, data_dir, as_of))
     updated = customers.drop("reward_points").join(balances, "customer_id").select(
         *CUSTOMERS.column_names)
-    table = VersionedTable(spark, f"{root or new_work_dir(spark, 'balances')}/customers")
     table.commit(updated)
     return table.read().select("customer_id", "reward_points")
 

@@ -102,6 +102,13 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(self.path_of(v))
 
+    def read_over(self, stored: DataFrame, key: str) -> DataFrame:
+        """The latest snapshot, and the rows of `stored` whose key it lacks."""
+        latest = self.read()
+        if latest is None:
+            return stored
+        return latest.unionByName(stored.join(latest, key, "left_anti"))
+
     def commit(self, df: DataFrame, version: int | None = None,
                partition_by: list[str] | None = None) -> int:
         """Write `df` as `version` (default: next number); a committed version is kept."""

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from souk.functions.codec import decode_base64_text
 from souk.functions.dates import parse_wallclock, wallclock_text
 from souk.functions.json_fields import parse_object
-from souk.plans.ingest import ingest_batch
+from souk.plans.ingest import bulk_append, ingest_batch
+from souk.plans.points import reward_balances, reward_points_earned
 from souk.plans.replication import ReplicaStore
 from souk.schemas import CUSTOMERS
 from souk.session import new_work_dir
 from souk.sources.tables import read_table
+from souk.sources.versioned import VersionedTable
 
 
 def _with_records(spark, data_dir, keep):
@@ -30,6 +32,27 @@ def test_a_second_ingest_keeps_the_first(spark, sf001):
     assert 0 < counts[0] < counts[1] == whole.count()
 
 
+def test_a_second_append_keeps_the_first(spark, sf001):
+    root = new_work_dir(spark, "append")
+    halves = [_with_records(spark, sf001, keep) for keep in ("seq % 2 = 0", "seq % 2 = 1")]
+    accepted = [bulk_append(spark, half, root).where("accepted").count() for half in halves]
+    stored = VersionedTable(spark, f"{root}/customers").read()
+    assert min(accepted) > 0
+    assert stored.count() == read_table(spark, sf001, "customers").count() + sum(accepted)
+    assert stored.select("customer_id").distinct().count() == stored.count()
+
+
+def test_points_of_two_days_add_up(spark, sf001):
+    root, days = new_work_dir(spark, "balances"), ("2026-06-15 12:00:00", "2026-06-16 12:00:00")
+    total = lambda frame, column: frame.agg(F.sum(column)).first()[0] or 0
+    before = total(read_table(spark, sf001, "customers"), "reward_points")
+    earned = [total(reward_points_earned(spark, sf001, day).join(read_table(spark, sf001, "customers"), "customer_id", "left_semi"), "points")
+              for day in days]
+    assert earned[0] > 0
+    for day, so_far in zip(days, (earned[0], sum(earned))):
+        assert total(reward_balances(spark, sf001, day, root), "reward_points") == before + so_far
+
+
 def test_a_second_bootstrap_replaces_the_replica(spark, sf001):
     store = ReplicaStore(spark, new_work_dir(spark, "replica"))
     log = read_table(spark, sf001, "change_log")
