@@ -240,7 +240,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     centres = (keys.groupBy("key").agg(F.min(F.when(~F.col("cut"), F.struct("own", "doc", "n"))).alias("c"), F.count("*").alias("sets"))
                .where("sets > 1 and c is not null").select("key", F.struct("c.doc", "c.n", "c.own").alias("x")))
     pair = F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")
-    found = keys.select("key", y).join(centres, "key").where((F.col("x.doc") != F.col("y.doc")) & _may_link(percent)).select(*pair).distinct()
+    # Most keys hold a single set; only the others are looked at again.
+    keys = settle(keys.join(centres, "key"), "met-keys")
+    found = keys.select("x", y).where((F.col("x.doc") != F.col("y.doc")) & _may_link(percent)).select(*pair).distinct()
     links = settle(_links(found, left, percent), "centre-links")
     # Other pairs matter only where a key still holds several components.
     parts = settle(connected_components(links), "parts")
