@@ -19,7 +19,7 @@ from souk.operators import ingest as I
 from souk.schemas import (CUSTOMERS, ENTITIES, ITEMS, ORDERS, PAYMENTS, PRODUCT_CATEGORIES,
                           PRODUCTS, REVIEWS, SELLERS, EntitySpec)
 from souk.session import new_work_dir
-from souk.sources.tables import read_entity, read_table, spread
+from souk.sources.tables import read_entity, read_table
 from souk.sources.versioned import BatchLog, VersionedTable
 
 QUARANTINE_SCHEMA = T.StructType([
@@ -86,7 +86,7 @@ def stored_tables(spark: SparkSession, data_dir: str, specs=ENTITIES) -> dict[st
 
 def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered payload decoded to text, flagged when it is one JSON object."""
-    return I.decode_records(spread(_records(spark, data_dir)))
+    return I.decode_records(_records(spark, data_dir))
 
 
 def route_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,12 +105,7 @@ def ingest_batch(spark: SparkSession, data_dir: str, specs=ENTITIES,
 
     With the `root` of an earlier run, rows that it loaded stay and count as stored.
     """
-    records = _records(spark, data_dir)
-    if len(specs) == 1:
-        # one branch: spread a small input over the cores; with one branch per table the
-        # branches already run side by side
-        records = spread(records)
-    judged = I.conform_all(records, specs).persist(StorageLevel.MEMORY_AND_DISK)
+    judged = I.conform_all(_records(spark, data_dir), specs).persist(StorageLevel.MEMORY_AND_DISK)
     sink = IngestSink(spark, root or new_work_dir(spark, "ingest"), specs)
     batch_id = max(sink.log.batches(), default=-1) + 1
     verdicts = I.decide(judged, stored_tables(spark, data_dir, specs), specs,
@@ -190,7 +185,7 @@ def bulk_append(spark: SparkSession, data_dir: str, root: str | None = None) ->
     """
     table = VersionedTable(spark, f"{root or new_work_dir(spark, 'append')}/customers")
     customers = table.read_over(read_entity(spark, data_dir, CUSTOMERS), "customer_id")
-    judged = I.append_customers(spread(_records(spark, data_dir)), customers)
+    judged = I.append_customers(_records(spark, data_dir), customers)
     table.commit(customers.unionByName(
         judged.where("accepted").select(*CUSTOMERS.column_names)))
     return judged.select("seq", "customer_id", "accepted")

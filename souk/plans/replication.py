@@ -20,7 +20,7 @@ from souk.plans import DEFAULT_AS_OF
 from souk.schemas import (CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCT_CATEGORIES, PRODUCTS,
                           REVIEWS, SELLERS, EntitySpec)
 from souk.session import new_work_dir
-from souk.sources.tables import read_entity, read_table, spread
+from souk.sources.tables import read_entity, read_table
 from souk.sources.versioned import BucketedTable, VersionedTable
 
 
@@ -51,12 +51,23 @@ class ReplicaStore:
     Rows are stored by source table and key bucket; a merge reads and rewrites only the
     buckets its batch touches, and the version's manifest points at earlier versions for
     the rest, so merge cost follows the batch, not the replica.
+
+    buckets: key buckets per source table of a new replica. The count is stored with the
+    replica, and opening it with another count is an error.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
-        self.buckets = buckets
         self.table = BucketedTable(spark, root, "table_name")
+        self.buckets = buckets
+        self.buckets = self._bucket_count(self.table.latest())
+
+    def _bucket_count(self, version: int | None) -> int:
+        """The count to write with on top of `version`; fails if that was written with another."""
+        stored = self.table.buckets(version)
+        if stored and self.buckets and stored != self.buckets:
+            raise ValueError(f"the replica has {stored} buckets per table, not {self.buckets}")
+        return stored or self.buckets or DEFAULT_BUCKETS
 
     def stored(self, version: int | None = None, before: int | None = None,
                parts: list[tuple[str, int]] | None = None) -> DataFrame | None:
@@ -79,7 +90,7 @@ class ReplicaStore:
             latest = self.table.latest()
             version = 0 if latest is None else latest + 1
         rows = cdc.bootstrap(change_log, now_ms() if applied_at_ms is None else applied_at_ms)
-        return self.table.commit(self._with_bucket(rows), version)
+        return self.table.commit(self._with_bucket(rows), version, self.buckets)
 
     def merge(self, change_log: DataFrame, applied_at_ms: int | None = None,
               version: int | None = None) -> int:
@@ -90,6 +101,7 @@ class ReplicaStore:
         if self.table.is_committed(version):
             return version
         base = self.table.latest(before=version)
+        self._bucket_count(base)
         events = self._with_bucket(cdc.batch_events(change_log)).persist(
             StorageLevel.MEMORY_AND_DISK)
         # At most (tables x buckets) pairs: a bounded list, fine to bring to the driver.
@@ -98,20 +110,23 @@ class ReplicaStore:
         stored = self.stored(version=base, parts=touched) if base is not None else None
         rows = cdc.merge_events(stored, events.drop("bucket"),
                                 now_ms() if applied_at_ms is None else applied_at_ms)
-        self.table.commit(self._with_bucket(rows), version, base=base)
+        self.table.commit(self._with_bucket(rows), version, self.buckets, base=base)
         events.unpersist()
         return version
 
 
-def _log(spark, data_dir):
-    return spread(read_table(spark, data_dir, "change_log"))
+def _log(spark, data_dir, specs=None):
+    """The change log, or only the messages of the given entities."""
+    log = read_table(spark, data_dir, "change_log")
+    return log if specs is None else log.where(
+        cdc.table_of(F.col("topic")).isin(*[s.log_table for s in specs]))
 
 
 def build_replicas(spark: SparkSession, data_dir: str, root: str | None = None,
-                   applied_at_ms: int | None = None) -> ReplicaStore:
-    """A fresh replica of every captured table from the whole change log."""
+                   applied_at_ms: int | None = None, specs=None) -> ReplicaStore:
+    """A fresh replica of the given entities (default: every captured table) from the log."""
     store = ReplicaStore(spark, root or new_work_dir(spark, "replica"))
-    store.bootstrap(_log(spark, data_dir), applied_at_ms)
+    store.bootstrap(_log(spark, data_dir, specs), applied_at_ms)
     return store
 
 
@@ -156,7 +171,7 @@ def route_topics(spark: SparkSession, data_dir: str, root: str | None = None) ->
 
 def typed_replica(spark: SparkSession, data_dir: str, spec: EntitySpec,
                   root: str | None = None) -> DataFrame:
-    return replica_view(build_replicas(spark, data_dir, root).live(), spec)
+    return replica_view(build_replicas(spark, data_dir, root, specs=[spec]).live(), spec)
 
 
 def replica_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +215,7 @@ def replica_reconcile(spark: SparkSession, data_dir: str, root: str | None = Non
     The differences are written as an audit table version below `root`.
     """
     root = root or new_work_dir(spark, "reconcile")
-    store = build_replicas(spark, data_dir, f"{root}/replica")
+    store = build_replicas(spark, data_dir, f"{root}/replica", specs=[ORDERS])
     diffs = reconcile(replica_view(store.live(), ORDERS), read_entity(spark, data_dir, ORDERS),
                       ORDERS)
     audit = VersionedTable(spark, f"{root}/orders_audit")
@@ -211,7 +226,7 @@ def replica_reconcile(spark: SparkSession, data_dir: str, root: str | None = Non
 def city_revenue_from_log(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                           root: str | None = None) -> DataFrame:
     """Trailing 31-day city revenue computed from freshly built replicas."""
-    rows = build_replicas(spark, data_dir, root).live()
+    rows = build_replicas(spark, data_dir, root, specs=[ORDERS, PAYMENTS, CUSTOMERS]).live()
     orders = replica_view(rows, ORDERS)
     return A.city_revenue(A.recent_orders(orders, as_of), replica_view(rows, PAYMENTS),
                           replica_view(rows, CUSTOMERS))
@@ -220,7 +235,7 @@ def city_revenue_from_log(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
 def category_sales_from_log(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                             root: str | None = None) -> DataFrame:
     """Trailing 31-day category sales computed from freshly built replicas."""
-    rows = build_replicas(spark, data_dir, root).live()
+    rows = build_replicas(spark, data_dir, root, specs=[ORDERS, ITEMS, PRODUCTS]).live()
     return A.category_sales(replica_view(rows, ITEMS), replica_view(rows, PRODUCTS),
                             read_entity(spark, data_dir, PRODUCT_CATEGORIES),
                             A.recent_orders(replica_view(rows, ORDERS), as_of))

@@ -26,17 +26,3 @@ def read_entity(spark: SparkSession, data_dir: str, spec: EntitySpec) -> DataFra
 def conform_columns(df: DataFrame, spec: EntitySpec) -> DataFrame:
     """Select the declared columns in declared order, cast to declared types."""
     return df.select([F.col(c).cast(t).alias(c) for c, t in spec.columns])
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin `df` over the cluster's cores when its scan yields fewer partitions.
-
-    Parsing JSON per row is CPU-bound; a small input stored as one row group would be
-    parsed by a single task. Inputs that already span enough partitions (any large
-    table) are returned unchanged, so this never adds a shuffle at scale.
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

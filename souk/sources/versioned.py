@@ -214,11 +214,17 @@ class BucketedTable:
     def is_committed(self, version: int) -> bool:
         return version in self.versions()
 
-    def manifest(self, version: int | None) -> dict[str, str]:
+    def _marker(self, version: int | None) -> dict:
         if version is None:
             return {}
-        text = self.fs.read_text(f"{self.root}/{MARKERS}/{_marker_name(version)}")
-        return json.loads(text)["parts"]
+        return json.loads(self.fs.read_text(f"{self.root}/{MARKERS}/{_marker_name(version)}"))
+
+    def manifest(self, version: int | None) -> dict[str, str]:
+        return self._marker(version).get("parts", {})
+
+    def buckets(self, version: int | None) -> int | None:
+        """How many key buckets the version's rows were dealt to."""
+        return self._marker(version).get("buckets")
 
     def part_name(self, group: str, bucket: int) -> str:
         return f"{self.group_col}={group}/bucket={bucket}"
@@ -240,13 +246,17 @@ class BucketedTable:
               .parquet(*paths))
         return df.select(*schema.fieldNames())
 
-    def commit(self, df: DataFrame, version: int, base: int | None = None) -> int:
-        """Write `df` (complete for every part it holds) as `version` on top of `base`."""
+    def commit(self, df: DataFrame, version: int, buckets: int, base: int | None = None) -> int:
+        """Write `df` (complete for every part it holds) as `version` on top of `base`.
+
+        Rows are brought together by part first, so a part is a few files however many tasks
+        computed it; adaptive execution splits a part that is too large for one task.
+        """
         if self.is_committed(version):
             return version
         rel = f"data/version={version:020d}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").partitionBy(self.group_col, "bucket").parquet(
-            f"{self.root}/{rel}")
+        (df.hint("rebalance", self.group_col, "bucket").write.mode("errorifexists")
+         .partitionBy(self.group_col, "bucket").parquet(f"{self.root}/{rel}"))
         manifest = dict(self.manifest(base))
         for group in self.fs.list_names(f"{self.root}/{rel}"):
             if not group.startswith(f"{self.group_col}="):
@@ -255,5 +265,5 @@ class BucketedTable:
                 if bucket.startswith("bucket="):
                     manifest[f"{group}/{bucket}"] = rel
         self.fs.publish(f"{self.root}/{MARKERS}/{_marker_name(version)}",
-                        json.dumps({"version": version, "parts": manifest}))
+                        json.dumps({"version": version, "buckets": buckets, "parts": manifest}))
         return version

@@ -28,7 +28,7 @@ def start_route_counts(records: DataFrame, out_root: str, checkpoint: str,
     table = VersionedTable(records.sparkSession, out_root)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table.commit(batch.coalesce(1), version=batch_id)
+        table.commit(batch, version=batch_id)
 
     writer = (route_counts(records).writeStream.outputMode("complete")
               .foreachBatch(publish).option("checkpointLocation", checkpoint))

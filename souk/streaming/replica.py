@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from souk.plans.replication import ReplicaStore, now_ms
-from souk.sources.tables import spread
 from souk.streaming.common import with_trigger
 
 # The replicas are refreshed at most once a minute, and only when events arrived.
@@ -21,12 +20,15 @@ MERGE_TRIGGER = "1 minute"
 
 def start_replication(change_log: DataFrame, store_root: str, checkpoint: str,
                       trigger: str | None = MERGE_TRIGGER,
-                      available_now: bool = False) -> StreamingQuery:
-    """Start merging a stream of change-log rows into the replica store."""
-    store = ReplicaStore(change_log.sparkSession, store_root)
+                      available_now: bool = False, buckets: int | None = None) -> StreamingQuery:
+    """Start merging a stream of change-log rows into the replica store.
+
+    buckets: key buckets per source table of a new store (see ReplicaStore).
+    """
+    store = ReplicaStore(change_log.sparkSession, store_root, buckets)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.merge(spread(batch), now_ms(), version=batch_id)
+        store.merge(batch, now_ms(), version=batch_id)
 
     writer = change_log.writeStream.foreachBatch(merge).option("checkpointLocation",
                                                                checkpoint)

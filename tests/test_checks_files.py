@@ -5,6 +5,7 @@ import os
 import tempfile
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from souk.operators import checks as C
 from souk.operators import ingest as I
@@ -48,15 +49,17 @@ def test_csv_folder_to_json_records(spark):
     _write(f"{src}/src_people_dataset.csv",
            'id,name,score,seen\n1,"Ana, Jr.",2.5,2026-01-02 03:04:05.250000\n'
            '2,"say ""hi""\nthere",,2026-01-02 03:04:05\n')
-    _write(f"{src}/src_tags_dataset.csv", "tag,label\r\na,A\r\nb,B", newline="")
+    _write(f"{src}/src_tags_dataset.csv", "tag,label\r\n007,True\r\nb,1e3", newline="")
     _write(f"{src}/notes.txt", "not a dataset\n")
-    out = files.convert_csv_folder(spark, src, dst)
+    schema = T.StructType.fromDDL("id int, name string, score double, seen timestamp_ntz")
+    out = files.convert_csv_folder(spark, src, dst, {"people": schema})
     recs = {(r.dataset, r.record) for r in out.collect()}
     people = sorted((json.loads(r) for d, r in recs if d == "people"), key=lambda x: x["id"])
     assert people == [
-        {"id": 1, "name": "Ana, Jr.", "score": 2.5, "seen": "2026-01-02 03:04:05.25"},
+        {"id": 1, "name": "Ana, Jr.", "score": 2.5, "seen": "2026-01-02 03:04:05.250000"},
         {"id": 2, "name": 'say "hi"\nthere', "score": None, "seen": "2026-01-02 03:04:05"}]
-    assert sorted(json.loads(r)["tag"] for d, r in recs if d == "tags") == ["a", "b"]
+    tags = sorted((json.loads(r) for d, r in recs if d == "tags"), key=lambda x: x["tag"])
+    assert tags == [{"tag": "007", "label": "True"}, {"tag": "b", "label": "1e3"}]
     assert {d for d, _ in recs} == {"people", "tags"}
     assert os.path.isdir(f"{dst}/people") and os.path.isdir(f"{dst}/tags")
 

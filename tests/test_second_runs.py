@@ -62,6 +62,18 @@ def test_a_second_bootstrap_replaces_the_replica(spark, sf001):
     assert 0 < few < store.live().count()
 
 
+def test_a_replica_keeps_its_bucket_count(spark, sf001):
+    root = new_work_dir(spark, "replica")
+    log = read_table(spark, sf001, "change_log").where("topic like '%SELLERS'")
+    ReplicaStore(spark, root, buckets=3).bootstrap(log)
+    store = ReplicaStore(spark, root)
+    rows = store.live().count()
+    store.merge(log)
+    assert store.buckets == 3 and store.live().count() == rows
+    with pytest.raises(ValueError, match="3 buckets"):
+        ReplicaStore(spark, root, buckets=8)
+
+
 @pytest.mark.parametrize("text,valid", [
     ('{"a":1}', True), (' {"a":[1,2]} ', True), ('{"a":1}{"b":2}', False), ('{"a":1} junk}', False), ("{'a':'b'}", False),
     ('{"a":NaN}', False), ('{"a":1},0] }', False), ('{"a":1},0,0] }', False), ("[1]", False), ("", False)])
