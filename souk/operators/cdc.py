@@ -218,6 +218,21 @@ def op_audit(change_log: DataFrame, replica_live: DataFrame) -> DataFrame:
     return log_side.unionByName(replica_side).orderBy("table_name", "cdc_operation")
 
 
+def replica_lag(change_log: DataFrame, stored: DataFrame) -> DataFrame:
+    """(table_name, newest_logged_ms, newest_applied_ms, lag_ms) per source table.
+
+    How far the newest change in the stored replica rows, delete markers included, trails the
+    newest valid event of the log, by capture time. Null where nothing was applied yet.
+    """
+    none = F.lit(None).cast("long")
+    logged = flatten_events(change_log, dedupe=False).select(
+        "table_name", F.col("ts_ms_cdc").alias("logged"), none.alias("applied"))
+    applied = stored.select("table_name", none.alias("logged"), F.col("ts_ms_cdc").alias("applied"))
+    newest = logged.unionByName(applied).groupBy("table_name").agg(
+        F.max("logged").alias("newest_logged_ms"), F.max("applied").alias("newest_applied_ms"))
+    return newest.withColumn("lag_ms", F.col("newest_logged_ms") - F.col("newest_applied_ms"))
+
+
 def log_table_of(topic: Column) -> Column:
     """'<TABLE>_CDC' for topics of the captured tables, else null."""
     t = table_of(topic)

@@ -141,3 +141,14 @@ def test_change_feed_round_trip(spark, sf001):
     assert feed.where("op = 'u'").count() == old.where(F.col("product_id").endswith("1")).count()
     applied = cdc.apply_change_feed(old, feed, "product_id")
     assert applied.exceptAll(new).count() == 0 and new.exceptAll(applied).count() == 0
+
+
+def test_replica_lag_is_the_gap_in_capture_times(spark, sf001):
+    log = read_table(spark, sf001, "change_log")
+    early = log.where("landed_at < timestamp_ntz'2026-06-01 00:00:00'")
+    newest = lambda rows: {r[0]: r[1] for r in cdc.flatten_events(rows).groupBy("table_name").agg({"ts_ms_cdc": "max"}).collect()}
+    logged, applied = newest(log), newest(early)
+    got = {r[0]: tuple(r)[1:] for r in cdc.replica_lag(log, cdc.bootstrap(early, 0)).collect()}
+    assert got == {t: (n, applied[t], n - applied[t]) for t, n in logged.items()}
+    assert any(lag for _, _, lag in got.values())
+    assert {r.lag_ms for r in cdc.replica_lag(log, cdc.bootstrap(log, 0)).collect()} == {0}
