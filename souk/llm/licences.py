@@ -1,8 +1,10 @@
-"""Finding licence texts by their canonical digest.
+"""Finding licence texts by what they say.
 
 A licence keeps its meaning when it is set in other case, punctuation or line breaks, names
-another copyright holder or uses another spelling. canonical() removes these differences, and
-what is left is looked up by digest among known licences, as a whole.
+another copyright holder or uses another spelling. canonical() removes these differences.
+What is left of a known text is looked for anywhere in a document, so it does not matter
+into how many paragraphs a licence is set or what stands around it. Only short notices must
+fill whole lines, as the words beside them can turn their meaning ("not licensed under ...").
 """
 
 from __future__ import annotations
@@ -10,6 +12,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Known texts of fewer words must fill whole lines.
+NOTICE_WORDS = 20
+
+#: Lines that name a copyright holder, in lower case.
+OWNERS = r"(?m)^[ \t]*(copyright|\(c\)|©)[^\n]*(\d{4}|[\[<{](yyyy|year)|\(c\)|©)[^\n]*$|all rights reserved\.?"
+
+#: The heading of a licence text, once its signs are gone. Something must follow.
+TITLE = (r"^(the )?(mit|isc|apache|artistic|zlib|boost software|mozilla public|((new|simplified|modified) )?bsd( \d clause)?"
+         r"|gnu ((lesser|library|affero) )?general public|gnu free documentation) license( mit| expat| isc)?"
+         r"( version \d( \d)?\b(( \d{1,2})? [a-z]+ \d{4})?)?( http www apache org licenses| http fsf org"
+         r"| (51 franklin|59 temple|675 mass) [^\n]{1,60}?(?= everyone is permitted))? (?=.)")
+
 #: Spellings that count as equal, from the matching guidelines for licence lists.
 SPELLINGS = {
     "licence": "license", "licenced": "licensed", "sublicence": "sublicense", "acknowledgement": "acknowledgment",
@@ -50,12 +64,11 @@ NOTICES = {
 }
 
 
-def _letters(lower: Column) -> Column:
-    """A lower-case text without copyright lines, each run of other signs as one space."""
-    owners = r"(?m)^[ \t]*(copyright|\(c\)|©)[^\n]*(\d{4}|\(c\)|©)[^\n]*$|all rights reserved\.?"
-    named = F.contains(lower, F.lit("copyright")) | F.contains(lower, F.lit("(c)")) | F.contains(lower, F.lit("©"))
-    kept = F.when(named | F.contains(lower, F.lit("all rights")), F.regexp_replace(lower, owners, " ")).otherwise(lower)
-    return F.trim(F.regexp_replace(kept, r"[^\p{L}\p{N}]+", " "))
+def _without_owners(lower: Column) -> Column:
+    named = F.lit(False)
+    for sign in ("copyright", "(c)", "©", "all rights"):
+        named |= F.contains(lower, F.lit(sign))
+    return F.when(named, F.regexp_replace(lower, OWNERS, " ")).otherwise(lower)
 
 
 def _spelled(letters: Column) -> Column:
@@ -66,9 +79,20 @@ def _spelled(letters: Column) -> Column:
     return F.trim(words)
 
 
+def _words(lower: Column) -> Column:
+    """A lower-case text's words in their usual spelling, with one space between them."""
+    return _spelled(F.trim(F.regexp_replace(lower, r"[^\p{L}\p{N}]+", " ")))
+
+
+def _lines(lower: Column) -> Column:
+    """As _words(), with a bar before and after each line that has words."""
+    signs = F.regexp_replace(F.concat(F.lit("\n"), lower, F.lit("\n")), r"[^\p{L}\p{N}\n]+", " ")
+    return _spelled(F.trim(F.regexp_replace(signs, r" ?\n[ \n]*", " | ")))
+
+
 def canonical(text: Column) -> Column:
-    """What a licence text says, whatever its case, punctuation, owner and spelling."""
-    return _spelled(_letters(F.lower(text)))
+    """What a licence text says, whatever its title, case, punctuation, owner and spelling."""
+    return F.regexp_replace(_words(_without_owners(F.lower(text))), TITLE, "")
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -77,38 +101,31 @@ def known_licences(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "licence string, text string")
 
 
-def _opening(letters: Column) -> Column:
-    """The first word in its usual spelling."""
-    return F.substring_index(_spelled(F.substring_index(letters, " ", 1)), " ", 1)
+def _once(value: Column) -> Column:
+    """The value as the output of a generator, so that later uses do not compute it again."""
+    return F.explode_outer(F.array(value))
 
 
 def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     """Name the known licences that each document is or states.
 
-    The whole text, each of its paragraphs (parted by lines without words) and each of its
-    lines is compared with every text of `known` (licence, text). Returns one row per input
-    row: doc_id, licences (sorted array of names, empty if there are none) and whole_text
-    (whether the document as a whole is a licence). Null and empty texts have none. Rows
-    that share a doc_id share what is found in any of them.
+    A text of `known` (licence, text) is found wherever its words stand in a document, or, if
+    it has fewer than NOTICE_WORDS words, where they fill one or more whole lines. Returns one
+    row per input row: doc_id, licences (sorted array of names, empty if there are none) and
+    whole_text (whether the document as a whole is a licence, but for its title and copyright
+    lines). Null and empty texts have none. The list of known texts must fit in memory.
     """
-    known = known.select("licence", canonical(F.col("text")).alias("passage")).where("passage <> ''")
-    listed = known.select("licence", F.sha2("passage", 256).alias("digest")).distinct()
-    # Only passages that begin like a known licence need a digest: a few words, whatever the documents.
-    openings = [row[0] for row in known.select(F.substring_index("passage", " ", 1)).distinct().collect()]
-    lines = F.transform(F.split(F.lower(F.coalesce("text", F.lit(""))), "\n"), _letters)
-    passage = lambda whole: lambda p: F.struct(p.alias("letters"), F.lit(whole).alias("whole"))
-    one_line = lambda text: F.replace(text, F.lit("\n"), F.lit(" "))
-    paragraphs = F.transform(F.split(F.trim(F.lit("\n"), F.array_join("lines", "\n")), "\n\n+"), one_line)
-    whole = F.array_join(F.filter("lines", lambda line: line != ""), " ")
-    passages = F.concat(F.array(passage(True)(whole)), F.transform(F.concat("lines", paragraphs), passage(False)))
-    found = (docs.select("doc_id", lines.alias("lines"))
-             .select("doc_id", F.explode_outer(passages).alias("passage"))
-             .where(_opening(F.col("passage.letters")).isin(openings))
-             .select("doc_id", "passage.whole",
-                     F.coalesce(F.sha2(_spelled(F.col("passage.letters")), 256), F.lit("")).alias("digest"))
-             .join(listed, "digest")
-             .groupBy(F.col("doc_id").alias("found_in"))
-             .agg(F.sort_array(F.collect_set("licence")).alias("licences"), F.max("whole").alias("whole_text")))
-    return (docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("found_in")), "left")
-            .select("doc_id", F.coalesce("licences", F.array().cast("array<string>")).alias("licences"),
-                    F.coalesce("whole_text", F.lit(False)).alias("whole_text")))
+    passages = sorted(map(tuple, known.select("licence", canonical(F.col("text"))).distinct().collect()))
+    # A notice may run over several lines, so a bar may stand between any two of its words.
+    alone = lambda passage: rf"\| {passage.replace(' ', r' (?:\| )?')} \|" if passage.count(" ") + 1 < NOTICE_WORDS else None
+    listed = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(passage).alias("passage"), F.lit(alone(passage)).cast("string").alias("alone"))
+                       for name, passage in passages if passage]).cast("array<struct<licence:string,passage:string,alone:string>>")
+    lower = F.lower(F.coalesce("text", F.lit("")))
+    stated = lambda k: (F.contains("words", k["passage"]) & (k["alone"].isNull() | F.rlike(_lines(_without_owners(lower)), k["alone"]))
+                        | (F.col("whole") == k["passage"]))
+    found = F.transform(F.filter(listed, stated), lambda k: F.struct(k["licence"].alias("licence"), (k["passage"] == F.col("whole")).alias("whole")))
+    return (docs.select("doc_id", "text", _once(_words(lower)).alias("words"))
+            .select("doc_id", "text", "words", _once(canonical(F.col("text"))).alias("whole"))
+            .select("doc_id", _once(found).alias("found"))
+            .select("doc_id", F.array_sort(F.array_distinct("found.licence")).alias("licences"),
+                    F.exists("found", lambda f: f["whole"]).alias("whole_text")))

@@ -150,6 +150,17 @@ def test_licences_are_found_in_any_setting(spark, none):
     assert licences.scan_licences(none, licences.known_licences(spark)).count() == 0
 
 
+def test_licences_of_several_paragraphs_are_found(spark):
+    mit = next(t for t in licences.NOTICES["MIT"] if len(t) > 200)
+    for start in ("The above copyright", "THE SOFTWARE IS"):
+        mit = mit.replace(start, "\n\n" + start)
+    file = "MIT License\n\nCopyright (c) 2020 Some One\n\n" + mit  # made up for the test, as are the texts around it
+    docs = [(1, file), (2, "A tool.\n\nHow to use it.\n\n" + file + "\n\nThanks to all."), (3, "Copyright 2020 X. " + " ".join(mit.split())),
+            (4, "A tool.\nReleased under\nthe MIT License.\nThanks."), (5, file[:900])]
+    found = licences.scan_licences(spark.createDataFrame(docs, "doc_id long, text string"), licences.known_licences(spark))
+    assert by_id(found) == [(1, ["MIT"], True), (2, ["MIT"], False), (3, ["MIT"], False), (4, ["MIT"], False), (5, [], False)]
+
+
 def test_fingerprints_compare_texts_and_edits(made, none):
     ordered = sorted(rows(), key=lambda r: -r[0])
     texts = [t or "" for _, t, *_ in ordered]
