@@ -9,6 +9,10 @@ fill whole lines, as the words beside them can turn their meaning ("not licensed
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +22,10 @@ NOTICE_WORDS = 20
 #: Lines that name a copyright holder, in lower case.
 OWNERS = r"(?m)^[ \t]*(copyright|\(c\)|©)[^\n]*(\d{4}|[\[<{](yyyy|year)|\(c\)|©)[^\n]*$|all rights reserved\.?"
 
+#: Where BSD texts name the holder, once signs are gone.
+HOLDERS = (r"\b(neither the names? of|software is provided by|in no event shall)((?: [^ ]+){1,15}?) "
+           r"(nor the names of [^ ]+ contributors|and contributors as is|or contributors be liable)\b")
+
 #: The heading of a licence text, once its signs are gone. Something must follow.
 TITLE = (r"^(the )?(mit|isc|apache|artistic|zlib|boost software|mozilla public|((new|simplified|modified) )?bsd( \d clause)?"
          r"|gnu ((lesser|library|affero) )?general public|gnu free documentation) license( mit| expat| isc)?"
@@ -30,6 +38,7 @@ SPELLINGS = {
     "authorised": "authorized", "favour": "favor", "honour": "honor", "organisation": "organization",
     "recognise": "recognize", "merchantibility": "merchantability", "noninfringement": "non infringement",
     "copyright owner": "copyright holder", "percent": "per cent", "whilst": "while", "wilful": "willful",
+    "https": "http",
 }
 
 #: Notices and short licences by their common identifiers.
@@ -80,8 +89,12 @@ def _spelled(letters: Column) -> Column:
 
 
 def _words(lower: Column) -> Column:
-    """A lower-case text's words in their usual spelling, with one space between them."""
-    return _spelled(F.trim(F.regexp_replace(lower, r"[^\p{L}\p{N}]+", " ")))
+    """A lower-case text's words in their usual spelling, with one space between them.
+
+    Whoever a licence names with its contributors becomes "holder".
+    """
+    words = _spelled(F.trim(F.regexp_replace(lower, r"[^\p{L}\p{N}]+", " ")))
+    return F.when(F.contains(lower, F.lit("contributors")), F.regexp_replace(words, HOLDERS, "$1 holder $3")).otherwise(words)
 
 
 def _lines(lower: Column) -> Column:
@@ -96,8 +109,18 @@ def canonical(text: Column) -> Column:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """The licences of NOTICES as rows (licence, text)."""
+    """The licences of NOTICES and of the folder licence_texts as rows (licence, text).
+
+    A file there is named after its licence, with more after a "_" if a licence has several.
+    Full GNU texts are the same for "only" and "or later" and count as both. A text that ends
+    with directions for its use is also known without them.
+    """
     rows = [(name, text) for name, texts in NOTICES.items() for text in texts]
+    for file in resources.files("souk.llm").joinpath("licence_texts").iterdir():
+        name, text = file.name.removesuffix(".txt").split("_")[0], file.read_text(encoding="utf-8")
+        terms = re.split(r"END OF TERMS AND CONDITIONS|ADDENDUM: How to use", text)[0]
+        either = re.fullmatch(r"([AL]?GPL|GFDL)-[\d.]+", name)
+        rows += [(each, part) for each in ([f"{name}-only", f"{name}-or-later"] if either else [name]) for part in {text, terms}]
     return spark.createDataFrame(rows, "licence string, text string")
 
 
@@ -106,6 +129,21 @@ def _once(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
+def _telling_words(passages: list[str]) -> list[str]:
+    """A few words, in all their spellings, of which every passage has at least one."""
+    left, found = [set(p.split()) for p in passages], []
+    while left:
+        counts = Counter(word for words in left for word in words)
+        other = {word: [o for o, usual in SPELLINGS.items() if word in usual.split()] for word in counts}
+        # A spelling of several words can be parted by a line break, so it cannot be looked for.
+        word = max(counts, key=lambda w: (all(" " not in o for o in other[w]), len(w) > 5, counts[w], len(w), w))
+        if any(" " in o for o in other[word]):
+            return [""]
+        found += [word, *other[word]]
+        left = [words for words in left if word not in words]
+    return found
+
+
 def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     """Name the known licences that each document is or states.
 
@@ -115,17 +153,22 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     whole_text (whether the document as a whole is a licence, but for its title and copyright
     lines). Null and empty texts have none. The list of known texts must fit in memory.
     """
-    passages = sorted(map(tuple, known.select("licence", canonical(F.col("text"))).distinct().collect()))
+    passages = sorted((name, passage) for name, passage in known.select("licence", canonical(F.col("text"))).distinct().collect() if passage)
     # A notice may run over several lines, so a bar may stand between any two of its words.
     alone = lambda passage: rf"\| {passage.replace(' ', r' (?:\| )?')} \|" if passage.count(" ") + 1 < NOTICE_WORDS else None
     listed = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(passage).alias("passage"), F.lit(alone(passage)).cast("string").alias("alone"))
-                       for name, passage in passages if passage]).cast("array<struct<licence:string,passage:string,alone:string>>")
-    lower = F.lower(F.coalesce("text", F.lit("")))
-    stated = lambda k: (F.contains("words", k["passage"]) & (k["alone"].isNull() | F.rlike(_lines(_without_owners(lower)), k["alone"]))
+                       for name, passage in passages]).cast("array<struct<licence:string,passage:string,alone:string>>")
+    # Most documents have none of these words and need no further look.
+    hopeful = F.lit(False)
+    for word in _telling_words([passage for _, passage in passages]):
+        hopeful |= F.contains("lower", F.lit(word))
+    stated = lambda k: (F.contains("words", k["passage"]) & (k["alone"].isNull() | F.rlike(_lines(_without_owners(F.col("lower"))), k["alone"]))
                         | (F.col("whole") == k["passage"]))
     found = F.transform(F.filter(listed, stated), lambda k: F.struct(k["licence"].alias("licence"), (k["passage"] == F.col("whole")).alias("whole")))
-    return (docs.select("doc_id", "text", _once(_words(lower)).alias("words"))
-            .select("doc_id", "text", "words", _once(canonical(F.col("text"))).alias("whole"))
-            .select("doc_id", _once(found).alias("found"))
-            .select("doc_id", F.array_sort(F.array_distinct("found.licence")).alias("licences"),
-                    F.exists("found", lambda f: f["whole"]).alias("whole_text")))
+    return (docs.select("doc_id", _once(F.lower("text")).alias("lower"))
+            .select("doc_id", _once(F.when(hopeful, F.col("lower"))).alias("lower"))
+            .select("doc_id", "lower", _once(F.when(F.col("lower").isNotNull(), _words(F.col("lower")))).alias("words"))
+            .select("doc_id", "lower", "words", _once(F.when(F.col("lower").isNotNull(), canonical(F.col("lower")))).alias("whole"))
+            .select("doc_id", _once(F.when(F.col("lower").isNotNull(), found)).alias("found"))
+            .select("doc_id", F.coalesce(F.array_sort(F.array_distinct("found.licence")), F.array().cast("array<string>")).alias("licences"),
+                    F.coalesce(F.exists("found", lambda f: f["whole"]), F.lit(False)).alias("whole_text")))

@@ -5,6 +5,7 @@ import os
 import random
 import re
 import zlib
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -161,6 +162,23 @@ def test_licences_of_several_paragraphs_are_found(spark):
     assert by_id(found) == [(1, ["MIT"], True), (2, ["MIT"], False), (3, ["MIT"], False), (4, ["MIT"], False), (5, [], False)]
 
 
+def test_full_texts_and_file_headers_are_known(spark):
+    """The headers and the holder's name are made up for the test, after the usual wording."""
+    folder = resources.files("souk.llm").joinpath("licence_texts")
+    text = lambda name: folder.joinpath(f"{name}.txt").read_text()
+    gpl = ("# This file is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+           "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\nimport os")
+    apache = ('// Copyright 2020 Some One\n//\n// Licensed under the Apache License, Version 2.0 (the "License");\n'
+              "// you may not use this file except in compliance with the License.\nint x;")
+    bsd = "BSD 3-Clause License\n\nCopyright (c) 2020, Some One\nAll rights reserved.\n\n" + text("BSD-3-Clause").replace("the copyright holder nor", "Some One, Inc. nor")
+    cases = [(gpl, ["GPL-3.0-or-later"], False), (apache, ["Apache-2.0"], False), (bsd, ["BSD-3-Clause"], True),
+             (text("GPL-2.0"), ["GPL-2.0-only", "GPL-2.0-or-later"], True), (text("Apache-2.0").split("APPENDIX")[0], ["Apache-2.0"], False),
+             *((text(name), [name], True) for name in ("Apache-2.0", "MPL-2.0", "CC0-1.0", "BSD-2-Clause", "Zlib", "BSL-1.0")),
+             *(("Notes.\n\n" + " ".join(text(name).split()), [name], False) for name in ("Apache-2.0", "MPL-2.0", "CC0-1.0"))]
+    docs = spark.createDataFrame([(i, case[0]) for i, case in enumerate(cases)], "doc_id long, text string")
+    assert by_id(licences.scan_licences(docs, licences.known_licences(spark))) == sorted(((i, *case[1:]) for i, case in enumerate(cases)), key=repr)
+
+
 def test_fingerprints_compare_texts_and_edits(made, none):
     ordered = sorted(rows(), key=lambda r: -r[0])
     texts = [t or "" for _, t, *_ in ordered]
