@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from souk.llm.storage import settle
 
-#: Shorter lines always stay: one word of five is a fifth of the line.
+#: Shorter lines go only as exact repeats: one word of five is a fifth of the line.
 MIN_WORDS = 5
 
 
@@ -87,17 +87,18 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """Remove from every text the lines that repeat an earlier line of any document.
 
     A line repeats another if their words are equal or one word inserted, deleted or replaced
-    makes them so. Documents are ordered by doc_id, and lines by their place. Lines of fewer
-    than MIN_WORDS words stay, and so do null and empty texts and those without a doc_id.
+    makes them so; lines of fewer than MIN_WORDS words must be equal. Documents are ordered by
+    doc_id, and lines by their place. Blank lines stay, and so do null and empty texts and
+    those without a doc_id.
     Returns the rows and columns of `docs` with the remaining lines as `text`; a document
     whose lines all repeat is left with an empty text. Rows that share a doc_id must be equal.
     """
     raw = docs.where("doc_id is not null").select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("pos", "line"))
     # Two independent hashes stand for a line, so that its text is moved only where it is needed.
     lines = settle(raw.select("doc_id", "pos", _once(_single_spaced(F.col("line"))).alias("line"))
-                   .select("doc_id", "pos", "line", _once(_spaces(F.col("line")) + 1).alias("n")).where(F.col("n") >= MIN_WORDS)
+                   .select("doc_id", "pos", "line", _once(_spaces(F.col("line")) + 1).alias("n")).where("line <> ''")
                    .select(F.struct("doc_id", "pos").alias("at"), F.xxhash64("line").alias("one"), F.xxhash64(F.lit("again"), "line").alias("two"),
-                           _halves(F.col("line"), F.col("n")).alias("halves")), "lines")
+                           F.when(F.col("n") >= MIN_WORDS, _halves(F.col("line"), F.col("n"))).alias("halves")), "lines")
     firsts = settle(lines.groupBy("one", "two").agg(F.min("at").alias("first"), F.count("*").alias("times")), "first-lines")
     halves = lines.select("one", F.explode("halves").alias("half"))
     shared = (halves.groupBy("half").agg(F.min("one").alias("least"), F.max("one").alias("most"))

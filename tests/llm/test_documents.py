@@ -122,16 +122,21 @@ def test_lines_within_a_word_of_an_earlier_one_go(spark, none):
         kept = []
         for one in text.split("\n"):
             words = one.split()
-            if len(words) < 5 or not any(near(words, s) for s in seen):
+            if not (words in seen or len(words) >= 5 and any(near(words, s) for s in seen if len(s) >= 5)):
                 kept.append(one)
-            if len(words) >= 5:
-                seen.append(words)
+            seen.append(words)
         expected[doc_id] = "\n".join(kept)
     frame = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "1 as pos", "2 as dropped", "3 as parts", "4 as doc")
     assert {r.doc_id: r.text for r in near_lines.drop_repeated_lines(frame).collect()} == expected
     assert near_lines.drop_repeated_lines(none).count() == 0
 
 
+def test_short_lines_go_when_they_repeat_exactly(spark):
+    docs = [(1, "All rights reserved.\n\n这是一个很长的重复的句子\nthree other words"), (2, "All  rights reserved.\n\n这是一个很长的重复的句子\nthree more words\n ")]
+    found = near_lines.drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert by_id(found) == [docs[0], (2, "\nthree more words\n ")]
+
+
 def test_sources_meet_their_targets(spark, none):
     docs = spark.range(3000).selectExpr("id as doc_id", "repeat('w ', int(1 + id % 97)) as text",
                                         "element_at(array('a', 'a', 'a', 'b', null), int(id % 5 + 1)) as source")
