@@ -19,7 +19,7 @@ from souk.llm.storage import settle
 BLOCK = 256
 #: Documents per source, about, that stay out of the pairing and are rounded last.
 WAITING = 32
-UNIT = "struct<doc_id:{key},size:bigint,source_size:bigint,target:double,whole:int,part:double>"
+UNIT = "struct<doc_id:{key},text_hash:bigint,size:bigint,source_size:bigint,target:double,whole:int,part:double>"
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_copies: int = 3) -> DataFrame:
@@ -56,7 +56,7 @@ def _pass_words(state: Column, other: Column) -> Column:
     carry = state["carry"]
     give = F.least(carry["size"] * carry["part"], other["size"] * (1 - other["part"]))
     take = F.least(other["size"] * other["part"], carry["size"] * (1 - carry["part"]))
-    gives = _chance(carry["doc_id"], other["doc_id"], F.lit("pair")) * (give + take) < take
+    gives = _chance(carry["doc_id"], carry["text_hash"], other["doc_id"], other["text_hash"], F.lit("pair")) * (give + take) < take
     moved = F.when(gives, give).otherwise(-take)
     # Whole numbers are set, not computed, so that rounding errors cannot leave a fraction.
     carry_settles = F.when(gives, carry["size"] * carry["part"] <= other["size"] * (1 - other["part"])).otherwise(
@@ -88,29 +88,31 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_copi
     key = docs.schema["doc_id"].dataType.simpleString()
     unit = UNIT.format(key=key)
     sized = settle(docs.select(
-        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size")), "sizes")
+        "doc_id", "source", F.xxhash64("text").alias("text_hash"),
+        F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size")), "sizes")
     targets = settle(source_targets(sized, weights, most_copies), "targets")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rows = (sized.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
-            .select("doc_id", "size", "source_size", "target", "n_docs", F.col("t.source").alias("source"), rate.alias("rate"))
+            .select("doc_id", "text_hash", "size", "source_size", "target", "n_docs", F.col("t.source").alias("source"), rate.alias("rate"))
             .withColumn("whole", F.floor("rate").cast("int")).withColumn("part", F.col("rate") - F.col("whole")))
     open_rows = (F.col("part") > 0) & (F.col("size") > 0)
-    fields = F.struct("doc_id", "size", "source_size", "target", "whole", "part").cast(unit)
+    fields = F.struct("doc_id", "text_hash", "size", "source_size", "target", "whole", "part").cast(unit)
     settled = [rows.where(~open_rows).select(fields.alias("unit"))]
     left = rows.where(open_rows).select("source", "n_docs", fields.alias("unit"))
-    waits = F.pmod(F.xxhash64("unit.doc_id", F.lit("wait")), F.col("n_docs")) < WAITING
+    # The text's hash spreads out rows that share a doc_id or have none.
+    waits = F.pmod(F.xxhash64("unit.doc_id", "unit.text_hash", F.lit("wait")), F.col("n_docs")) < WAITING
     waiting, left = left.where(waits), left.where(~waits)
     blocks = targets.agg(F.max("n_docs")).first()[0] or 0
     level = 0
     while blocks > 0:
         level += 1
         blocks = blocks // BLOCK
-        block = F.pmod(F.xxhash64("unit.doc_id", F.lit("block")), F.floor(F.col("n_docs") / BLOCK ** level).cast("long") + 1)
+        block = F.pmod(F.xxhash64("unit.doc_id", "unit.text_hash", F.lit("block")), F.floor(F.col("n_docs") / BLOCK ** level).cast("long") + 1)
         ordered = F.array_sort(F.collect_list("unit"))
         start = F.struct(F.element_at("units", 1).alias("carry"), F.array().cast(f"array<{unit}>").alias("done"))
         folded = settle(left.groupBy("source", "n_docs", F.floor(F.log2("unit.size")).alias("band"), block.alias("block"))
                         .agg(ordered.alias("units"))
-                        .select("source", "n_docs", F.aggregate(F.slice("units", 2, BLOCK * 1000), start, _pass_words).alias("fold")),
+                        .select("source", "n_docs", F.aggregate(F.slice("units", F.lit(2), F.size("units")), start, _pass_words).alias("fold")),
                         "fold")
         settled.append(folded.select(F.explode("fold.done").alias("unit")))
         # A unit can become whole while it is carried.

@@ -147,6 +147,15 @@ def test_sources_meet_their_targets(spark, none):
     assert mixing.mix_sources(none).count() == 0
 
 
+def test_rows_without_ids_all_stay_in_the_mix(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK", 4)
+    docs = spark.range(9000).selectExpr("cast(null as long) as doc_id", "if(id < 4500, 'same words here', concat('text ', id)) as text", "if(id < 4500, 'a', 'b') as source")
+    found = mixing.mix_sources(docs)
+    assert found.count() == 9000
+    for row in found.groupBy("source_size", "target").agg({"taken": "sum"}).collect():
+        assert abs(row["sum(taken)"] - row.target) < 20
+
+
 def test_licences_are_found_in_any_setting(spark, none):
     mit = next(t for t in licences.NOTICES["MIT"] if len(t) > 200)
     docs = [(1, "Copyright (c) 2020 Some One\n\n" + mit.upper(), True), (2, "Intro.\n\nCopyright 2019 X\n" + " ".join(mit.split()) + "\n\nmore", False),
