@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from souk.llm import (bpe, exact_copies, fingerprints, licences, mixing, near_lines, quality, shingle_join, token_files,
-                      toxicity)
+from souk.llm import (bpe, exact_copies, filter_audit, fingerprints, licences, mixing, near_lines, neighbours, quality,
+                      shingle_join, token_files, toxicity)
 from souk.sources.tables import read_table
 
 
@@ -65,3 +65,14 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the lines that repeat an earlier one."""
     return near_lines.drop_repeated_lines(read_table(spark, data_dir, "documents")).select("doc_id", "text")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding among all others."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from every source, in all orders."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
