@@ -22,8 +22,8 @@ def _sized(docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the chain trained on the labels table takes for toxic."""
-    scored = toxicity.score_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return scored.where("not toxicity.flagged").drop("toxicity")
+    rows = docs.select("doc_id", "text", F.struct("*").alias("doc"))  # whatever other columns are called
+    return toxicity.score_toxicity(rows, read_table(spark, sf_dir, "labels")).where("not toxicity.flagged").select("doc.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +49,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     copies = (mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("taken_copies"))
               .where("taken_copies > 0"))
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-    return taken.withColumn("taken_copies", F.explode(F.sequence(F.lit(1), "taken_copies"))).select(docs.columns)
+    taken = docs.select(F.struct("*").alias("doc")).join(copies, F.col("doc.doc_id").eqNullSafe(F.col("taken_id")))
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), "taken_copies"))).select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

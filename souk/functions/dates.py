@@ -8,12 +8,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text forms accepted for a wall-clock timestamp: 'YYYY-MM-DD HH:MM:SS', with an optional
-# 'T' in place of the space and an optional trailing 'Z'.
-WALLCLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}Z?$"
+# 'T' in place of the space and an optional trailing 'Z'; on request also with '.ffffff'.
+WALLCLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}%sZ?\z"
+FRACTION = r"(\.\d{6})?"
 
 
-def as_datetime(value: str | dt.datetime | dt.date) -> dt.datetime:
-    """Normalise a timestamp argument given as text, datetime or date."""
+def as_datetime(value: str | dt.datetime | dt.date | None) -> dt.datetime:
+    """Normalise a timestamp argument given as text, datetime or date; None is now."""
+    if value is None:
+        return dt.datetime.now()
     if isinstance(value, dt.datetime):
         return value
     if isinstance(value, dt.date):
@@ -21,7 +24,9 @@ def as_datetime(value: str | dt.datetime | dt.date) -> dt.datetime:
     return dt.datetime.fromisoformat(str(value).replace("Z", ""))
 
 
-def as_date(value: str | dt.datetime | dt.date) -> dt.date:
+def as_date(value: str | dt.datetime | dt.date | None) -> dt.date:
+    if value is None:
+        return dt.date.today()
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
@@ -41,10 +46,10 @@ def epoch_millis(value: str | dt.datetime | dt.date) -> int:
     return (delta.days * 86_400 + delta.seconds) * 1000 + delta.microseconds // 1000
 
 
-def parse_wallclock(text: Column) -> Column:
+def parse_wallclock(text: Column, fractions: bool = False) -> Column:
     """Text in one of the accepted forms as TIMESTAMP_NTZ, else null (never fails)."""
     normal = F.regexp_replace(F.regexp_replace(text, "T", " "), "Z$", "")
-    return F.when(text.rlike(WALLCLOCK_PATTERN), normal.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(WALLCLOCK_PATTERN % (FRACTION if fractions else "")), normal.try_cast("timestamp_ntz"))
 
 
 def wallclock_text(ts: Column) -> Column:

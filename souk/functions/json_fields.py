@@ -88,15 +88,16 @@ def to_text_lenient(v: Column) -> Column:
     return F.when(~is_missing(v), v.cast("string"))
 
 
-def to_timestamp(v: Column) -> Column:
+def to_timestamp(v: Column, fractions: bool = False) -> Column:
     """A JSON string in one of the wall-clock forms as TIMESTAMP_NTZ, else null."""
-    return F.when(json_type(v) == "STRING", parse_wallclock(v.cast("string")))
+    return F.when(json_type(v) == "STRING", parse_wallclock(v.cast("string"), fractions))
 
 
-def typed(v: Column, dtype: T.DataType, strict: bool) -> Column:
+def typed(v: Column, dtype: T.DataType, strict: bool, fractions: bool = False) -> Column:
     """The value converted to `dtype`; null when missing or not convertible.
 
     strict: string columns take JSON strings only; otherwise numbers become their text.
+    fractions: whether timestamps may have a fraction of a second.
     """
     if isinstance(dtype, T.StringType):
         out = to_text_strict(v) if strict else to_text_lenient(v)
@@ -105,7 +106,7 @@ def typed(v: Column, dtype: T.DataType, strict: bool) -> Column:
     elif isinstance(dtype, T.DoubleType):
         out = to_double(v)
     elif isinstance(dtype, T.TimestampNTZType):
-        out = to_timestamp(v)
+        out = to_timestamp(v, fractions)
     else:
         raise TypeError(f"no JSON conversion to {dtype}")
     return F.when(~is_missing(v), out).cast(dtype)

@@ -16,7 +16,7 @@ than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.functions.json_fields import is_one_object
@@ -60,7 +60,8 @@ def parse_messages(change_log: DataFrame) -> DataFrame:
     with_event = parts.select(
         *change_log.columns, "_key", "_is_object",
         table_of(F.col("topic")).alias("table_name"),
-        _present(F.col("_key")).alias("_has_key"), event.alias("_event"))
+        (_present(F.col("_key")) & F.schema_of_variant("_key").startswith("OBJECT")).alias("_has_key"),
+        event.alias("_event"))
     return with_event.withColumn("_op", F.try_variant_get(F.col("_event"), "$.op", "string"))
 
 
@@ -190,16 +191,39 @@ def merge(stored: DataFrame | None, change_log: DataFrame, applied_at_ms: int) -
     return merge_events(stored, batch_events(change_log), applied_at_ms)
 
 
-def key_bucket(buckets: int) -> Column:
-    """Hash bucket of a replica row's (table_name, id)."""
-    return F.pmod(F.xxhash64("table_name", "id"), F.lit(buckets)).cast("int")
-
-
 def live(stored: DataFrame) -> DataFrame:
     """What readers see: stored rows minus delete markers, in the replica's columns."""
     return stored.where(F.col("cdc_operation") != "d").select(*REPLICA_COLUMNS)
 
 
+def row_history(events: DataFrame, slice_ms: int = 86_400_000) -> DataFrame:
+    """Every version of every source row, with the time span in which it held.
+
+    `events` are flat events (`flatten_events`), each once; they are read twice. Columns: table_name, id, version (1, 2, ... by capture time, then log file, position and
+    offset), valid_from_ms, valid_to_ms (the key's next event, null if there is none),
+    cdc_operation, is_current and payload. A delete ends a version and gives none.
+
+    A key's events are numbered within slices of `slice_ms` of capture time, and the slices among
+    each other, so that no task sorts all events of a key that holds a large part of the log.
+    """
+    cut = ["table_name", "id", "slice"]
+    events = events.withColumn("slice", F.floor(F.col("ts_ms_cdc") / slice_ms))
+    within = Window.partitionBy(*cut).orderBy(*[F.asc_nulls_first(c) for c in RANK])
+    shown = F.col("cdc_operation") != "d"
+    placed = events.select(
+        *cut, "ts_ms_cdc", "cdc_operation", "payload", shown.alias("shown"), F.lead(F.struct("ts_ms_cdc")).over(within).alias("next"),
+        F.count_if(shown).over(within.rowsBetween(Window.unboundedPreceding, 0)).alias("place"))
+    among = Window.partitionBy("table_name", "id").orderBy(F.asc_nulls_first("slice"))
+    slices = (events.groupBy(*cut).agg(F.count_if(shown).alias("versions"), F.min("ts_ms_cdc").alias("first"))
+              .select(*[F.col(c).alias(f"of_{c}") for c in cut], F.lead(F.struct("first")).over(among).alias("later"),
+                      F.coalesce(F.sum("versions").over(among.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("earlier")))
+    same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in cut]
+    following = F.coalesce(F.col("next.ts_ms_cdc"), F.when(F.col("next").isNull(), F.col("later.first")))
+    return placed.join(slices, same).where("shown").select(
+        "table_name", "id", (F.col("earlier") + F.col("place")).alias("version"), F.col("ts_ms_cdc").alias("valid_from_ms"),
+        following.alias("valid_to_ms"), "cdc_operation", (F.col("next").isNull() & F.col("later").isNull()).alias("is_current"), "payload")
+
+
 def op_audit(change_log: DataFrame, replica_live: DataFrame) -> DataFrame:
     """(cdc_operation, n, table_name): rows per op in each log table and in its replica.
 

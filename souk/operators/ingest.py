@@ -9,15 +9,16 @@ that applies, in this order:
   bad_json       bytes not UTF-8 text of exactly one JSON object
   null_key       a key field absent or null
   bad_type       a value not of its column's type (ints integral, strings JSON strings,
-                 timestamps 'YYYY-MM-DD HH:MM:SS' with optional 'T' and 'Z')
+                 timestamps 'YYYY-MM-DD HH:MM:SS' with optional 'T' and 'Z', and on
+                 request with a fraction '.ffffff')
   too_long       text over 255 characters (states over 5)
   duplicate_key  key already stored, or loaded from a record with a lower seq
 
 Fields match columns ignoring case, extra fields are ignored and absent ones are null (an
-absent reward_points is 0). Each target table is conformed in its own branch, filtered by
-routing key first, so a record is decoded once, by the branch of its table. Uniqueness is
-decided per key with a partial aggregation (the lowest seq wins), then matched back by
-seq, so a hot key is reduced map-side and no task holds a whole key group.
+absent reward_points is 0). All records are decoded in one pass, in which the rules of each
+column apply to the tables that have it. Uniqueness is decided per key with a partial
+aggregation (the lowest seq wins), then matched back by seq, so a hot key is reduced map-side
+and no task holds a whole key group.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from souk.functions import json_fields as J
 from souk.functions.codec import decode_base64_text, is_base64
@@ -82,67 +84,47 @@ def key_json(spec: EntitySpec) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in spec.key]))
 
 
-_PLANS: dict[tuple[int, str], list[list[Column]]] = {}
+def entity_columns(specs=ENTITIES) -> dict[str, T.DataType]:
+    """Every column of the given tables and its type; a name means the same in all of them."""
+    return {c: dtype for s in specs for c, dtype in s.columns}
 
 
-def _conform_steps(spec: EntitySpec) -> list[list[Column]]:
-    """The projections that conform one table's records, built once per session.
+def conform(records: DataFrame, specs=ENTITIES, fractions: bool = False) -> DataFrame:
+    """Every record with its typed columns and the first failing check, before uniqueness.
 
-    Column expressions are unresolved trees, so the same objects serve every batch; a
-    stream then pays for building them once instead of once per micro-batch.
+    Columns: seq, partition_key, data, table_name, reason (null if no check fails), the columns
+    of all tables (null where the record's table has no such column) and key_json. Works on
+    streams too. fractions: whether timestamps may have a fraction of a second.
     """
-    from pyspark import SparkContext
-    cache_key = (id(SparkContext._active_spark_context), spec.name)
-    if cache_key in _PLANS:
-        return _PLANS[cache_key]
+    table, columns = F.col("table_name"), entity_columns(specs)
+    any_of = lambda conditions: reduce(Column.__or__, conditions, F.lit(False))
+    in_table = {c: table.isin(*[s.name for s in specs if c in s.column_names]) for c in columns}
+    record = ("seq", "partition_key", "data", "table_name")
     decoded = decode_base64_text(F.col("data"))
-    step1 = [F.col("seq"), F.col("partition_key"), F.col("data"), F.col("table_name"),
-             is_base64(F.col("data")).alias("_b64"), J.parse_object(decoded).alias("_obj")]
-    carry = [F.col(c) for c in ("seq", "partition_key", "data", "table_name", "_b64", "_obj")]
-    entries = J.lowered_entries(F.col("_obj"))
-    step2 = carry + [entries.alias("_e")]
-    step3 = carry + [J.field(F.col("_e"), c).alias(f"_v_{c}") for c in spec.column_names]
-    v = {c: F.col(f"_v_{c}") for c in spec.column_names}
-    step4 = carry + list(v.values()) + [
-        J.typed(v[c], t, strict=True).alias(f"_t_{c}") for c, t in spec.columns]
-    t = {c: F.col(f"_t_{c}") for c in spec.column_names}
-
-    null_key = reduce(lambda a, b: a | b, [J.is_missing(v[c]) for c in spec.key])
-    bad_type = reduce(lambda a, b: a | b,
-                      [~J.is_missing(v[c]) & t[c].isNull() for c in spec.column_names])
-    strings = [c for c, dt_ in spec.columns if dt_.simpleString() == "string"]
-    too_long = reduce(lambda a, b: a | b,
-                      [F.coalesce(F.length(t[c]) > spec.text_limit(c), F.lit(False))
-                       for c in strings])
-    reason = (F.when(~F.col("_b64"), "bad_base64")
-              .when(F.col("_obj").isNull(), "bad_json")
-              .when(null_key, "null_key")
-              .when(bad_type, "bad_type")
-              .when(too_long, "too_long"))
-    out_cols = []
-    for c, dt_ in spec.columns:
-        col = t[c]
-        if c in spec.defaults:
-            col = F.when(v[c].isNull(), F.lit(spec.defaults[c]).cast(dt_)).otherwise(col)
-        out_cols.append(col.alias(c))
-    step5 = [F.col(c) for c in ("seq", "partition_key", "data", "table_name")] + [
-        reason.alias("reason")] + out_cols
-    step6 = [F.col(c) for c in ("seq", "partition_key", "data", "table_name", "reason")] + [
-        F.col(c) for c in spec.column_names] + [key_json(spec).alias("key_json")]
-    _PLANS[cache_key] = [step1, step2, step3, step4, step5, step6]
-    return _PLANS[cache_key]
-
-
-def conform(records: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Typed columns and the first failing check (before uniqueness) for one table.
-
-    `records` must already be this table's; the result has OUTCOME_COLUMNS, the spec's
-    columns and key_json.
-    """
-    df = records
-    for step in _conform_steps(spec):
-        df = df.select(*step)
-    return df
+    # One projection per step, so that no expression is computed again for each use.
+    parsed = with_target(records).select(
+        *record, is_base64(F.col("data")).alias("_b64"), J.parse_object(decoded).alias("_obj"))
+    carried = (*record, "_b64", F.col("_obj").isNotNull().alias("_object"))
+    entries = parsed.select(*carried, J.lowered_entries(F.col("_obj")).alias("_e"))
+    values = entries.select(*record, "_b64", "_object", *[
+        F.when(in_table[c], J.field(F.col("_e"), c)).alias(f"_v_{c}") for c in columns])
+    typed = values.select("*", *[J.typed(F.col(f"_v_{c}"), dtype, strict=True, fractions=fractions).alias(f"_t_{c}")
+                                 for c, dtype in columns.items()])
+
+    missing = {c: J.is_missing(F.col(f"_v_{c}")) for c in columns}
+    limits = {c: s.text_limit(c) for s in specs for c, dtype in s.columns if isinstance(dtype, T.StringType)}
+    reason = (F.when(table.isNull() | ~table.isin(*[s.name for s in specs]), "unknown_table")
+              .when(~F.coalesce("_b64", F.lit(False)), "bad_base64").when(~F.col("_object"), "bad_json")
+              .when(any_of((table == s.name) & any_of(missing[c] for c in s.key) for s in specs), "null_key")
+              .when(any_of(~missing[c] & F.col(f"_t_{c}").isNull() for c in columns), "bad_type")
+              .when(any_of(F.coalesce(F.length(f"_t_{c}") > n, F.lit(False)) for c, n in limits.items()), "too_long"))
+    defaults = {c: value for s in specs for c, value in s.defaults.items()}
+    column = lambda c: (F.when(in_table[c] & F.col(f"_v_{c}").isNull(), F.lit(defaults[c]).cast(columns[c]))
+                        .otherwise(F.col(f"_t_{c}")) if c in defaults else F.col(f"_t_{c}"))
+    # A generator: filters on its output are not pushed down, which would compute all again in them.
+    rows = typed.select(F.inline(F.array(F.struct(*record, reason.alias("reason"), *[column(c).alias(c) for c in columns]))))
+    key = F.coalesce(*[F.when(table == s.name, key_json(s)) for s in specs])
+    return rows.select("*", key.alias("key_json"))
 
 
 def stored_keys(stored: dict[str, DataFrame], specs=ENTITIES) -> DataFrame:
@@ -152,62 +134,33 @@ def stored_keys(stored: dict[str, DataFrame], specs=ENTITIES) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-QUARANTINE = "quarantine"
-
-
-def conform_all(records: DataFrame, specs=ENTITIES) -> DataFrame:
-    """Every record routed and conformed by its table's branch, before uniqueness.
-
-    Columns: seq, partition_key, data, table_name, reason (first failing check or null),
-    key_json and the union of the entities' typed columns (same-named columns share one).
-    """
-    routed = with_target(records)
-    unknown = routed.where(F.col("table_name").isNull()).select(
-        "seq", "partition_key", "data", "table_name", F.lit("unknown_table").alias("reason"))
-    branches = [conform(routed.where(F.col("table_name") == s.name), s) for s in specs]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [unknown] + branches)
-
-
-def decide(judged: DataFrame, stored: dict[str, DataFrame] | DataFrame, specs=ENTITIES,
-           loaded_keys: DataFrame | None = None) -> DataFrame:
-    """Final verdicts: conformed records plus the uniqueness check, with a `dest` column.
-
-    dest is the target table for loaded records and 'quarantine' for rejected ones, so one
-    write of the result lands every table and the dead letters together. `judged` is read
-    more than once (keys, then rows); callers should persist it.
+def decide(judged: DataFrame, stored: DataFrame) -> DataFrame:
+    """The conformed records after the uniqueness check; loaded ones have no reason.
 
-    stored: per target name, the rows already in that table (only keys are read), or a
-    ready (table_name, key_json) key table. loaded_keys: more keys of the same shape that
-    also count as stored (rows loaded by earlier batches).
+    stored: (table_name, key_json) of the rows already in the tables. `judged` is read twice
+    (keys, then rows); callers should persist it.
     """
-    keys = stored if isinstance(stored, DataFrame) else stored_keys(stored, specs)
-    candidates = judged.where(F.col("reason").isNull()).select("table_name", "key_json", "seq")
-    firsts = candidates.groupBy("table_name", "key_json").agg(F.min("seq").alias("seq"))
     on = ["table_name", "key_json"]
-    fresh = firsts.join(keys, on, "left_anti")
-    if loaded_keys is not None:
-        fresh = fresh.join(loaded_keys, on, "left_anti")
-    winners = fresh.select("seq", F.lit(True).alias("_loaded"))
-    reason = F.coalesce(F.col("reason"),
-                        F.when(F.col("_loaded").isNull(), F.lit("duplicate_key")))
-    out = judged.drop("key_json").join(winners, "seq", "left").withColumn("reason", reason)
-    dest = F.when(F.col("reason").isNull(), F.col("table_name")).otherwise(F.lit(QUARANTINE))
-    return out.withColumn("dest", dest).drop("_loaded")
+    firsts = judged.where(F.col("reason").isNull()).groupBy(*on).agg(F.min("seq").alias("seq"))
+    winners = firsts.join(stored, on, "left_anti").select("seq", F.lit(True).alias("_first"))
+    late = F.when(F.col("_first").isNull(), F.lit("duplicate_key"))
+    return (judged.drop("key_json").join(winners, "seq", "left")
+            .withColumn("reason", F.coalesce("reason", late)).drop("_first"))
 
 
-def ingest(records: DataFrame, stored: dict[str, DataFrame], specs=ENTITIES) -> DataFrame:
-    """Every record with its verdict (see `decide`), in one wide table."""
-    return decide(conform_all(records, specs), stored, specs)
+def ingest(records: DataFrame, stored: dict[str, DataFrame], specs=ENTITIES, fractions: bool = False) -> DataFrame:
+    """Every record with its verdict, given the rows already in the tables."""
+    return decide(conform(records, specs, fractions), stored_keys(stored, specs))
 
 
 def loaded_rows(rows: DataFrame, spec: EntitySpec) -> DataFrame:
     """(seq, typed columns) of the records loaded into `spec`'s table."""
-    return rows.where(F.col("dest") == spec.name).select("seq", *spec.column_names)
+    return rows.where((F.col("table_name") == spec.name) & F.col("reason").isNull()).select("seq", *spec.column_names)
 
 
 def rejected_rows(rows: DataFrame) -> DataFrame:
     """Dead letters: (seq, partition_key, data, table_name, reason)."""
-    return rows.where(F.col("dest") == QUARANTINE).select(*OUTCOME_COLUMNS)
+    return rows.where(F.col("reason").isNotNull()).select(*OUTCOME_COLUMNS)
 
 
 def summarize_outcomes(outcomes: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.functions.dates import as_date, as_datetime, ts_literal
@@ -46,7 +46,7 @@ def points_earned(orders: DataFrame, payments: DataFrame, as_of,
 
 
 def apply_awards(customers: DataFrame, awards: DataFrame, no_award: str = "keep") -> DataFrame:
-    """(customer_id, reward_points) for every customer after adding its award.
+    """The rows and columns of `customers` with each award added to reward_points.
 
     no_award='keep': an award adds to coalesce(balance, 0); no award (or a null one) keeps
     the balance. no_award='null': balance + award, null when either is missing, which is
@@ -54,25 +54,21 @@ def apply_awards(customers: DataFrame, awards: DataFrame, no_award: str = "keep"
     """
     if no_award not in ("keep", "null"):
         raise ValueError("no_award must be 'keep' or 'null'")
-    joined = customers.select("customer_id", "reward_points").join(
-        awards.select("customer_id", F.col("points").alias("award")), "customer_id", "left")
-    rp, award = F.col("reward_points"), F.col("award")
+    joined = customers.join(awards.select("customer_id", F.col("points").alias("_award")), "customer_id", "left")
+    rp, award = F.col("reward_points"), F.col("_award")
     if no_award == "keep":
         new = F.when(award.isNotNull(), F.coalesce(rp, F.lit(0)) + award).otherwise(rp)
     else:
         new = rp + award
-    return joined.select("customer_id", new.cast("int").alias("reward_points"))
+    return joined.select(*[new.cast("int").alias(c) if c == "reward_points" else c for c in customers.columns])
 
 
 def balance_changes(customers: DataFrame, awards: DataFrame) -> DataFrame:
     """Update events for customers whose balance changes when the awards are applied."""
-    before = customers.select("customer_id", F.col("reward_points").alias("reward_points_before"))
-    after = apply_awards(customers, awards).withColumnRenamed(
-        "reward_points", "reward_points_after")
-    changed = before.join(after, "customer_id").where(
-        ~F.col("reward_points_before").eqNullSafe(F.col("reward_points_after")))
-    return changed.select("customer_id", F.lit("u").alias("op"), "reward_points_before",
-                          "reward_points_after")
+    before = customers.select("customer_id", "reward_points", F.col("reward_points").alias("reward_points_before"))
+    after = apply_awards(before, awards).withColumnRenamed("reward_points", "reward_points_after")
+    changed = after.where(~F.col("reward_points_before").eqNullSafe(F.col("reward_points_after")))
+    return changed.select("customer_id", F.lit("u").alias("op"), "reward_points_before", "reward_points_after")
 
 
 def award_date(delivered: F.Column, wait_days: int = WAIT_DAYS,
@@ -109,9 +105,23 @@ def range_awards(orders: DataFrame, payments: DataFrame, start, end,
 
 
 def ledger_balances(customers: DataFrame, ledger: DataFrame) -> DataFrame:
-    """(customer_id, reward_points) after adding each customer's ledger points."""
-    totals = ledger.groupBy("customer_id").agg(F.sum("points").alias("points"))
-    return apply_awards(customers, totals)
+    """`customers` with each one's ledger points added to reward_points."""
+    return apply_awards(customers, ledger.groupBy("customer_id").agg(F.sum("points").alias("points")))
+
+
+def points_statement(customers: DataFrame, ledger: DataFrame) -> DataFrame:
+    """(customer_id, award_date, orders, points, balance) for every customer and day with an award.
+
+    balance is what the customer has after that day: reward_points (null counts as 0) and all
+    points awarded so far. Awards without points or of unknown customers are left out.
+    """
+    days = ledger.where(F.col("points").isNotNull()).groupBy("customer_id", "award_date").agg(
+        F.count("*").alias("orders"), F.sum("points").alias("points"))
+    # A customer has at most one row a day here.
+    so_far = F.sum("points").over(Window.partitionBy("customer_id").orderBy("award_date"))
+    first = F.coalesce("reward_points", F.lit(0))
+    return days.join(customers.select("customer_id", "reward_points"), "customer_id").select(
+        "customer_id", "award_date", "orders", "points", (first + so_far).cast("long").alias("balance"))
 
 
 # Reference SQL (DuckDB); {as_of}, {start} and {end} are literals. Eligibility is written

@@ -4,8 +4,10 @@ Every job takes (spark, data_dir) plus keyword parameters with defaults, so it c
 as is over a folder of Parquet tables or scheduled with other parameters.
 """
 
-# Default reporting time of the jobs that take an as-of time, and default range of the
-# daily points accrual. Pass as_of / start / end to report another period.
-DEFAULT_AS_OF = "2026-06-15 12:00:00"
-DEFAULT_ACCRUAL_START = "2026-03-01"
-DEFAULT_ACCRUAL_END = "2026-06-30"
+import os
+
+# Reporting time and accrual range of jobs that are given none. Without these settings it is
+# now, and today. They let a whole schedule run as if on another day.
+DEFAULT_AS_OF = os.environ.get("SOUK_AS_OF")
+DEFAULT_ACCRUAL_START = os.environ.get("SOUK_ACCRUAL_START")
+DEFAULT_ACCRUAL_END = os.environ.get("SOUK_ACCRUAL_END")

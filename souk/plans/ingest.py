@@ -1,8 +1,7 @@
 """Ingest jobs over the delivered record stream, run as one batch over stored records.
 
 The streaming form (souk.streaming.ingest) runs the same classification per micro-batch.
-Verdicts go to an IngestSink: one append-only folder per batch, split by destination (each
-target table and the quarantine) and published by one commit marker.
+Loaded rows are appended to the tables of an EntityStore, and rejected records to its quarantine.
 """
 
 from __future__ import annotations
@@ -10,7 +9,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,54 +25,65 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("partition_key", T.StringType()),
     T.StructField("data", T.StringType()), T.StructField("table_name", T.StringType()),
     T.StructField("reason", T.StringType())])
+QUARANTINE = "quarantine"
 
 
-def verdict_schema(specs=ENTITIES) -> T.StructType:
-    """Schema of the wide verdict table: record columns, reason, entity columns, dest."""
-    fields = {f.name: f for f in QUARANTINE_SCHEMA.fields}
-    for spec in specs:
-        for f in spec.schema.fields:
-            fields.setdefault(f.name, f)
-    fields["dest"] = T.StructField("dest", T.StringType())
-    return T.StructType(list(fields.values()))
+class EntityStore:
+    """The entity tables as runs of the ingest leave them, and the quarantine.
 
+    A table is the rows that it had at the start and those that runs appended below `root`,
+    each run with a folder in every table and one commit marker. So a run lands in all tables
+    or in none, and the next run starts from what it left.
 
-class IngestSink:
-    """Verdicts of every record, committed batch by batch as one table split by dest.
-
-    Each batch is one folder partitioned by dest (a target table or 'quarantine') and one
-    commit marker, so a batch lands in all tables or in none and readers prune to theirs.
+    stored: per table name, the rows at the start; none if not given.
     """
 
-    TABLE = "verdicts"
-
-    def __init__(self, spark: SparkSession, root: str, specs=ENTITIES):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, stored: dict[str, DataFrame] | None = None, specs=ENTITIES):
+        self.spark, self.specs = spark, specs
         self.log = BatchLog(spark, root)
-        self.specs = specs
-        self.schema = verdict_schema(specs)
+        self.stored = stored or {s.name: spark.createDataFrame([], s.schema) for s in specs}
 
-    def rows(self, before: int | None = None) -> DataFrame:
-        return self.log.read(self.TABLE, self.schema, before)
+    def loaded(self, spec: EntitySpec, since: int = 0) -> DataFrame:
+        """(batch, seq, typed columns) of the records that runs loaded, from batch `since` on."""
+        schema = T.StructType([QUARANTINE_SCHEMA["seq"], *spec.schema.fields])
+        return self.log.read(spec.name, schema, since)
 
-    def loaded(self, spec: EntitySpec, before: int | None = None) -> DataFrame:
-        return I.loaded_rows(self.rows(before), spec)
+    def table(self, spec: EntitySpec) -> DataFrame:
+        return self.stored[spec.name].unionByName(self.loaded(spec).drop("batch", "seq"))
 
-    def loaded_keys(self, before: int | None = None) -> DataFrame:
-        """(table_name, key_json) of the rows that earlier batches loaded."""
-        loaded = self.rows(before).where(F.col("dest") != I.QUARANTINE)
-        return reduce(DataFrame.unionByName, [
-            I.loaded_rows(loaded, s).select(F.lit(s.name).alias("table_name"),
-                                            I.key_json(s).alias("key_json")) for s in self.specs])
+    def quarantine(self, since: int = 0) -> DataFrame:
+        """(batch, seq, partition_key, data, table_name, reason) of the rejected records."""
+        return self.log.read(QUARANTINE, QUARANTINE_SCHEMA, since)
 
-    def quarantine(self, before: int | None = None) -> DataFrame:
-        return I.rejected_rows(self.rows(before))
+    def outcomes(self, since: int = 0) -> DataFrame:
+        """(batch, seq, table_name, reason) of every record; loaded ones have no reason."""
+        columns = ("batch", "seq", "table_name", "reason")
+        loaded = [self.loaded(s, since).select("batch", "seq", F.lit(s.name).alias("table_name"), F.lit(None).cast("string").alias("reason"))
+                  for s in self.specs]
+        return reduce(DataFrame.unionByName, loaded, self.quarantine(since).select(*columns))
 
     def commit(self, batch_id: int, verdicts: DataFrame) -> bool:
-        cols = [F.col(f.name).cast(f.dataType) if f.name in verdicts.columns
-                else F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields]
-        return self.log.commit(batch_id, {self.TABLE: verdicts.select(*cols)},
-                               partition_by={self.TABLE: ["dest"]})
+        """Append the judged records to their tables; False if this batch is already there."""
+        return self.log.commit(batch_id, {QUARANTINE: I.rejected_rows(verdicts),
+                                          **{s.name: I.loaded_rows(verdicts, s) for s in self.specs}})
+
+    def load(self, records: DataFrame, fractions: bool = False, leave_out: tuple[str, ...] = ()) -> int:
+        """Judge the records against the tables and append them as the next batch; its number.
+
+        Records rejected for a reason in `leave_out` do not go to the quarantine.
+        """
+        batch_id = self.log.next_batch()
+        judged = I.conform(records, self.specs, fractions)
+        if leave_out:
+            judged = judged.where(F.col("reason").isNull() | ~F.col("reason").isin(*leave_out))
+        judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
+        verdicts = I.decide(judged, I.stored_keys({s.name: self.table(s) for s in self.specs}, self.specs))
+        verdicts = verdicts.persist(StorageLevel.MEMORY_AND_DISK)
+        if not self.commit(batch_id, verdicts):
+            raise RuntimeError(f"another run has committed batch {batch_id}; nothing was loaded")
+        verdicts.unpersist()
+        judged.unpersist()
+        return batch_id
 
 
 def _records(spark, data_dir):
@@ -99,42 +109,66 @@ def batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.batch_counts(_records(spark, data_dir))
 
 
-def ingest_batch(spark: SparkSession, data_dir: str, specs=ENTITIES,
-                 root: str | None = None) -> IngestSink:
-    """Classify all stored records as the next batch and commit loaded rows and rejects.
+def open_store(spark: SparkSession, data_dir: str, root: str | None = None, specs=ENTITIES) -> EntityStore:
+    """The entity tables of `data_dir` with what earlier runs below `root` appended to them."""
+    return EntityStore(spark, root or new_work_dir(spark, "ingest"), stored_tables(spark, data_dir, specs), specs)
 
-    With the `root` of an earlier run, rows that it loaded stay and count as stored.
-    """
-    judged = I.conform_all(_records(spark, data_dir), specs).persist(StorageLevel.MEMORY_AND_DISK)
-    sink = IngestSink(spark, root or new_work_dir(spark, "ingest"), specs)
-    batch_id = max(sink.log.batches(), default=-1) + 1
-    verdicts = I.decide(judged, stored_tables(spark, data_dir, specs), specs,
-                        loaded_keys=sink.loaded_keys() if batch_id else None)
-    if not sink.commit(batch_id, verdicts):
-        raise RuntimeError(f"another run has committed batch {batch_id}; nothing was loaded")
-    judged.unpersist()
-    return sink
+
+def ingest_batch(spark: SparkSession, data_dir: str, root: str | None = None, fractions: bool = False) -> EntityStore:
+    """Ingest all delivered records as the next batch."""
+    store = open_store(spark, data_dir, root)
+    store.load(_records(spark, data_dir), fractions)
+    return store
 
 
 def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that cannot be loaded, with the first reason; written to a dead-letter table."""
-    sink = ingest_batch(spark, data_dir)
-    return sink.quarantine().select("seq", "partition_key", "data", "reason")
+    return ingest_batch(spark, data_dir).quarantine().select("seq", "partition_key", "data", "reason")
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected records per target table and reason."""
-    sink = ingest_batch(spark, data_dir)
-    return I.quarantine_summary(sink.quarantine())
+    return I.quarantine_summary(ingest_batch(spark, data_dir).quarantine())
 
 
 def ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome of every record when all records arrive as one batch."""
-    return I.summarize_outcomes(ingest_batch(spark, data_dir).rows())
+    return I.summarize_outcomes(ingest_batch(spark, data_dir, fractions=True).outcomes())
+
+
+def monthly_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the records month by month of arrival; how each run changes each table.
+
+    Returns (load_month, table_name, loaded, rejected, rows_before, rows_after) for every table
+    with a record in that month. Records for no table share a null table_name and have no row
+    counts. With the `root` of an earlier call, the tables go on from there.
+    """
+    store, records = open_store(spark, data_dir, root), _records(spark, data_dir)
+    month = F.trunc("arrived_at", "month")
+    months = [r[0] for r in records.select(month.alias("month")).distinct().orderBy("month").collect()]
+    since = store.log.next_batch()
+    at_start = reduce(DataFrame.unionByName, [
+        store.table(s).agg(F.count("*").alias("rows")).select(F.lit(s.name).alias("table_name"), "rows") for s in ENTITIES])
+    runs = [(store.load(records.where(month == m), fractions=True), m) for m in months]
+    counts = store.outcomes(since).groupBy("batch", "table_name").agg(
+        F.count_if(F.col("reason").isNull()).alias("loaded"), F.count("reason").alias("rejected"))
+    so_far = F.sum("loaded").over(Window.partitionBy("table_name").orderBy("batch"))
+    after = F.col("rows") + F.col("so_far")
+    return (counts.withColumn("so_far", so_far).join(spark.createDataFrame(runs, "batch long, load_month date"), "batch")
+            .join(at_start, "table_name", "left")
+            .select("load_month", "table_name", "loaded", "rejected", (after - F.col("loaded")).alias("rows_before"), after.alias("rows_after")))
+
+
+def load_table(spark: SparkSession, data_dir: str, spec: EntitySpec, root: str | None = None) -> EntityStore:
+    """Load the records of one table: those bound for it that hold a JSON object."""
+    store = open_store(spark, data_dir, root, [spec])
+    bound = _records(spark, data_dir).where(I.target_table(F.col("partition_key")) == spec.name)
+    store.load(bound, leave_out=("bad_base64", "bad_json"))
+    return store
 
 
 def _load(spark: SparkSession, data_dir: str, spec: EntitySpec) -> DataFrame:
-    return ingest_batch(spark, data_dir, [spec]).loaded(spec)
+    return load_table(spark, data_dir, spec).loaded(spec).drop("batch")
 
 
 def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:

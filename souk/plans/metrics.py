@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.operators import analytics as A
+from souk.operators import warehouse as W
 from souk.plans import DEFAULT_AS_OF
-from souk.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCT_CATEGORIES, PRODUCTS
+from souk.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCT_CATEGORIES, PRODUCTS, REVIEWS, SELLERS
 from souk.session import new_work_dir
 from souk.sources.tables import read_entity
 from souk.sources.versioned import VersionedTable
@@ -54,6 +55,16 @@ def city_revenue(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Dat
                           read_entity(spark, data_dir, CUSTOMERS))
 
 
+def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per order with its customer, items, payments and reviews summed up."""
+    return W.order_facts(*[read_entity(spark, data_dir, s) for s in (ORDERS, CUSTOMERS, ITEMS, PAYMENTS, REVIEWS)])
+
+
+def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every seller's sales, late deliveries and mean review score."""
+    return W.seller_scorecard(*[read_entity(spark, data_dir, s) for s in (SELLERS, ITEMS, ORDERS, REVIEWS)])
+
+
 def materialize(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
     """Publish a model under `name` so later models read it instead of recomputing it.
 

@@ -49,17 +49,14 @@ def reward_balances(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     """
     table = VersionedTable(spark, f"{root or new_work_dir(spark, 'balances')}/customers")
     customers = table.read_over(read_entity(spark, data_dir, CUSTOMERS), "customer_id")
-    balances = R.apply_awards(customers, _awards(spark, data_dir, as_of))
-    updated = customers.drop("reward_points").join(balances, "customer_id").select(
-        *CUSTOMERS.column_names)
-    table.commit(updated)
+    table.commit(R.apply_awards(customers, _awards(spark, data_dir, as_of)))
     return table.read().select("customer_id", "reward_points")
 
 
 def reward_balances_literal(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The single-statement update taken literally: customers without an award get null."""
     return R.apply_awards(read_entity(spark, data_dir, CUSTOMERS),
-                          _awards(spark, data_dir, as_of), no_award="null")
+                          _awards(spark, data_dir, as_of), no_award="null").select("customer_id", "reward_points")
 
 
 def points_change_feed(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -76,7 +73,7 @@ class PointsLedger:
         self.log = BatchLog(spark, root)
 
     def read(self) -> DataFrame:
-        return self.log.read("ledger", LEDGER_SCHEMA)
+        return self.log.read("ledger", LEDGER_SCHEMA).drop("batch")
 
     def accrue(self, orders: DataFrame, payments: DataFrame, start, end) -> DataFrame:
         """Pay the daily runs from start to end; orders already in the ledger are skipped.
@@ -87,38 +84,41 @@ class PointsLedger:
         """
         due = R.range_awards(orders, payments, start, end)
         new = due.join(self.read().select("order_id"), "order_id", "left_anti")
-        batches = self.log.batches()
-        batch_id = (max(batches) + 1) if batches else 0
+        batch_id = self.log.next_batch()
         new = new.select([F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields])
         if not self.log.commit(batch_id, {"ledger": new}):
             raise RuntimeError(f"another run has committed batch {batch_id}; no points were paid")
-        return self.log.read_batch("ledger", LEDGER_SCHEMA, batch_id)
+        return self.log.read("ledger", LEDGER_SCHEMA, since=batch_id).drop("batch")
+
+
+def accrue(spark: SparkSession, data_dir: str, start, end, root: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Pay the daily runs from start to end; the ledger and the customers table after them.
+
+    The balances are the stored ones plus all points of the ledger. So an order's points reach a
+    balance exactly once, also after a run that stopped between the two tables.
+    """
+    root = root or new_work_dir(spark, "points")
+    ledger = PointsLedger(spark, f"{root}/ledger")
+    ledger.accrue(read_entity(spark, data_dir, ORDERS), read_entity(spark, data_dir, PAYMENTS), start, end)
+    customers = VersionedTable(spark, f"{root}/customers")
+    customers.commit(R.ledger_balances(read_entity(spark, data_dir, CUSTOMERS), ledger.read()))
+    return ledger.read(), customers.read()
 
 
 def reward_daily_accrual(spark: SparkSession, data_dir: str, start=DEFAULT_ACCRUAL_START,
                          end=DEFAULT_ACCRUAL_END, root: str | None = None) -> DataFrame:
-    """The points ledger after accruing every day from start to end."""
-    ledger = PointsLedger(spark, f"{root or new_work_dir(spark, 'points')}/ledger")
-    ledger.accrue(read_entity(spark, data_dir, ORDERS), read_entity(spark, data_dir, PAYMENTS),
-                  start, end)
-    return ledger.read()
+    """The points ledger after accruing every day from start to end; balances follow it."""
+    return accrue(spark, data_dir, start, end, root)[0]
 
 
 def reward_accrual_balances(spark: SparkSession, data_dir: str, start=DEFAULT_ACCRUAL_START,
                             end=DEFAULT_ACCRUAL_END, root: str | None = None) -> DataFrame:
-    """Balances after the accrual: stored balance plus each customer's ledger points.
+    """Every customer's balance after accruing every day from start to end."""
+    return accrue(spark, data_dir, start, end, root)[1].select("customer_id", "reward_points")
 
-    The balances are derived from the ledger, so an order's points reach a balance exactly
-    once; the result is also written as a new customers table version.
-    """
-    root = root or new_work_dir(spark, "points")
-    ledger = PointsLedger(spark, f"{root}/ledger")
-    ledger.accrue(read_entity(spark, data_dir, ORDERS), read_entity(spark, data_dir, PAYMENTS),
-                  start, end)
-    customers = read_entity(spark, data_dir, CUSTOMERS)
-    balances = R.ledger_balances(customers, ledger.read())
-    updated = customers.drop("reward_points").join(balances, "customer_id").select(
-        *CUSTOMERS.column_names)
-    table = VersionedTable(spark, f"{root}/customers")
-    table.commit(updated)
-    return table.read().select("customer_id", "reward_points")
+
+def points_statement(spark: SparkSession, data_dir: str, start=DEFAULT_ACCRUAL_START,
+                     end=DEFAULT_ACCRUAL_END, root: str | None = None) -> DataFrame:
+    """Per customer and day with an award: the points of that day and the balance after it."""
+    ledger, _ = accrue(spark, data_dir, start, end, root)
+    return R.points_statement(read_entity(spark, data_dir, CUSTOMERS), ledger)

@@ -1,14 +1,13 @@
 """Replication jobs over the change log: flatten, rank, build and merge replicas, audit.
 
-Replicas live in a ReplicaStore: committed snapshot versions below a shared folder,
-partitioned by source table so a typed view reads only its own table's files.
+Replicas live in a ReplicaStore: committed batches of rows below a shared folder, partitioned by
+source table so that a typed view reads only its own table's files.
 """
 
 from __future__ import annotations
 
 import time
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +20,7 @@ from souk.schemas import (CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCT_CATEGORIES
                           REVIEWS, SELLERS, EntitySpec)
 from souk.session import new_work_dir
 from souk.sources.tables import read_entity, read_table
-from souk.sources.versioned import BucketedTable, VersionedTable
+from souk.sources.versioned import BatchLog, VersionedTable
 
 
 def now_ms() -> int:
@@ -36,43 +35,30 @@ STORED_SCHEMA = T.StructType([
     T.StructField("payload", T.StringType()), T.StructField("cdc_operation", T.StringType()),
     T.StructField("cdc_source_info", T.StringType()),
     T.StructField("ts_ms_sourcedb", T.LongType()), T.StructField("ts_ms_cdc", T.LongType()),
-    T.StructField("ts_ms_replica_sf", T.LongType()), T.StructField("log_offset", T.LongType()),
-    T.StructField("bucket", T.IntegerType())])
-
-# Key buckets per source table, fixed for the life of a replica. A merge rewrites only the
-# buckets its events touch; size it so one bucket holds roughly 0.5-1 GB of replica rows
-# (thousands of buckets for a multi-terabyte replica). The default suits small replicas.
-DEFAULT_BUCKETS = 4
-
+    T.StructField("ts_ms_replica_sf", T.LongType()), T.StructField("log_offset", T.LongType())])
 
 class ReplicaStore:
-    """Replica rows of every captured table, delete markers included, as versions.
-
-    Rows are stored by source table and key bucket; a merge reads and rewrites only the
-    buckets its batch touches, and the version's manifest points at earlier versions for
-    the rest, so merge cost follows the batch, not the replica.
+    """Replica rows of every captured table, delete markers included, as numbered versions.
 
-    buckets: key buckets per source table of a new replica. The count is stored with the
-    replica, and opening it with another count is an error.
+    A merge appends only the winning events of its batch; readers rank them against the rows
+    before. After `compact_after` merges the next one writes all rows anew, so that readers never
+    rank more than so many batches.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
-        self.spark = spark
-        self.table = BucketedTable(spark, root, "table_name")
-        self.buckets = buckets
-        self.buckets = self._bucket_count(self.table.latest())
-
-    def _bucket_count(self, version: int | None) -> int:
-        """The count to write with on top of `version`; fails if that was written with another."""
-        stored = self.table.buckets(version)
-        if stored and self.buckets and stored != self.buckets:
-            raise ValueError(f"the replica has {stored} buckets per table, not {self.buckets}")
-        return stored or self.buckets or DEFAULT_BUCKETS
-
-    def stored(self, version: int | None = None, before: int | None = None,
-               parts: list[tuple[str, int]] | None = None) -> DataFrame | None:
-        rows = self.table.read(STORED_SCHEMA, version=version, before=before, parts=parts)
-        return None if rows is None else rows.drop("bucket")
+    def __init__(self, spark: SparkSession, root: str, compact_after: int = 10):
+        self.log, self.compact_after = BatchLog(spark, root), compact_after
+
+    def stored(self) -> DataFrame | None:
+        whole = self.log.latest("whole")
+        if whole is None:
+            return None
+        rows = self.log.read("whole", STORED_SCHEMA, since=whole)
+        if self.log.batches()[-1] == whole:
+            return rows.drop("batch")
+        rows = rows.unionByName(self.log.read("changes", STORED_SCHEMA, since=whole))
+        # Of equal versions, the one that was applied first stays.
+        order = rows.select("*", (-F.col("batch")).alias("_stored")).drop("batch")
+        return cdc.latest_per_key(order, extra=("_stored",)).select(*STORED_SCHEMA.fieldNames())
 
     def live(self) -> DataFrame:
         stored = self.stored()
@@ -80,39 +66,25 @@ class ReplicaStore:
             raise ValueError("the replica has no committed version yet")
         return cdc.live(stored)
 
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", cdc.key_bucket(self.buckets))
+    def _commit(self, version: int, table: str, rows: DataFrame) -> int:
+        if not self.log.commit(version, {table: rows}, partition_by=("table_name",)):
+            raise RuntimeError(f"another run has committed version {version}; nothing was published")
+        return version
 
-    def bootstrap(self, change_log: DataFrame, applied_at_ms: int | None = None,
-                  version: int | None = None) -> int:
+    def bootstrap(self, change_log: DataFrame, applied_at_ms: int | None = None, version: int | None = None) -> int:
         """Build the replica from a whole log as `version` (default: next), replacing the last."""
-        if version is None:
-            latest = self.table.latest()
-            version = 0 if latest is None else latest + 1
-        rows = cdc.bootstrap(change_log, now_ms() if applied_at_ms is None else applied_at_ms)
-        return self.table.commit(self._with_bucket(rows), version, self.buckets)
-
-    def merge(self, change_log: DataFrame, applied_at_ms: int | None = None,
-              version: int | None = None) -> int:
-        """Merge a batch of log rows into the latest version below `version`."""
-        if version is None:
-            latest = self.table.latest()
-            version = 0 if latest is None else latest + 1
-        if self.table.is_committed(version):
+        at = now_ms() if applied_at_ms is None else applied_at_ms
+        return self._commit(self.log.next_batch() if version is None else version, "whole", cdc.bootstrap(change_log, at))
+
+    def merge(self, change_log: DataFrame, applied_at_ms: int | None = None, version: int | None = None) -> int:
+        """Merge a batch of log rows as `version` (default: next); nothing happens if that is there."""
+        version = self.log.next_batch() if version is None else version
+        if self.log.is_committed(version):
             return version
-        base = self.table.latest(before=version)
-        self._bucket_count(base)
-        events = self._with_bucket(cdc.batch_events(change_log)).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        # At most (tables x buckets) pairs: a bounded list, fine to bring to the driver.
-        touched = [(r.table_name, r.bucket) for r in
-                   events.select("table_name", "bucket").distinct().collect()]
-        stored = self.stored(version=base, parts=touched) if base is not None else None
-        rows = cdc.merge_events(stored, events.drop("bucket"),
-                                now_ms() if applied_at_ms is None else applied_at_ms)
-        self.table.commit(self._with_bucket(rows), version, self.buckets, base=base)
-        events.unpersist()
-        return version
+        at, whole = now_ms() if applied_at_ms is None else applied_at_ms, self.log.latest("whole")
+        if whole is None or version - whole > self.compact_after:
+            return self._commit(version, "whole", cdc.merge(self.stored(), change_log, at))
+        return self._commit(version, "changes", cdc.bootstrap(change_log, at))
 
 
 def _log(spark, data_dir, specs=None):
@@ -169,6 +141,16 @@ def route_topics(spark: SparkSession, data_dir: str, root: str | None = None) ->
     return table.read().groupBy("log_table").agg(F.count(F.lit(1)).alias("messages"))
 
 
+def row_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every version of every source row, with the time span in which it held.
+
+    The flattened events are written below `root` first, as they are needed twice.
+    """
+    events = VersionedTable(spark, f"{root or new_work_dir(spark, 'history')}/events")
+    events.commit(cdc.flatten_events(_log(spark, data_dir)))
+    return cdc.row_history(events.read())
+
+
 def typed_replica(spark: SparkSession, data_dir: str, spec: EntitySpec,
                   root: str | None = None) -> DataFrame:
     return replica_view(build_replicas(spark, data_dir, root, specs=[spec]).live(), spec)

@@ -9,17 +9,20 @@ their marker stay invisible; nothing here deletes anything.
 
 Two layouts share the markers:
 
-- VersionedTable: each version is a complete snapshot (replicas, balances, models).
+- VersionedTable: each version is a complete snapshot (balances, models, audits).
 - BatchLog: each committed batch appends one folder to each of several tables at once
-  (stream ingest lands a micro-batch in every table or in none).
+  (a run of the ingest lands in every table or in none).
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 MARKERS = "_commits"
 
@@ -42,6 +45,9 @@ class _Fs:
             return []
         return sorted(s.getPath().getName() for s in self._fs.listStatus(p))
 
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
     def create_exclusive(self, path: str, text: str) -> bool:
         """Publish a small, complete file unless it exists; True when this call created it."""
         final, scratch = self._path(path), self._path(f"{path}.{uuid.uuid4().hex}.tmp")
@@ -135,135 +141,51 @@ class BatchLog:
         self.fs = _Fs(spark, root)
         self.root = self.fs.root
 
+    def _marker(self, batch_id: int) -> str:
+        return f"{self.root}/{MARKERS}/{_marker_name(batch_id)}"
+
     def batches(self) -> list[int]:
         names = self.fs.list_names(f"{self.root}/{MARKERS}")
         return [int(n.split(".")[0]) for n in names if n.endswith(".json")]
 
-    def is_committed(self, batch_id: int) -> bool:
-        return batch_id in self.batches()
-
-    def paths(self, table: str, before: int | None = None) -> list[str]:
-        return [p for b, p in self._batch_paths(table) if before is None or b < before]
-
-    def read_batch(self, table: str, schema, batch_id: int) -> DataFrame:
-        """Rows that one committed batch added to `table`."""
-        return self._read(table, schema, [p for b, p in self._batch_paths(table)
-                                          if b == batch_id])
+    def next_batch(self) -> int:
+        return max(self.batches(), default=-1) + 1
 
-    def _read(self, table: str, schema, paths: list[str]) -> DataFrame:
+    def is_committed(self, batch_id: int) -> bool:
+        return self.fs.exists(self._marker(batch_id))
+
+    def read(self, table: str, schema, since: int = 0) -> DataFrame:
+        """(batch, columns of `schema`): the committed rows of `table`, from batch `since` on."""
+        paths = []
+        for batch_id in self.batches():
+            if batch_id >= since:
+                folder = json.loads(self.fs.read_text(self._marker(batch_id)))["tables"].get(table)
+                paths += [f"{self.root}/{folder}"] if folder else []
         if not paths:
-            return self.spark.createDataFrame([], schema)
-        # Batch folders sit side by side below the table folder, so their own partition
-        # folders (if any) are discovered consistently from that common base.
-        df = (self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
-              .parquet(*paths))
-        return df.select(*schema.fieldNames())
-
-    def _batch_paths(self, table: str) -> list[tuple[int, str]]:
-        out = []
-        for b in self.batches():
-            info = json.loads(self.fs.read_text(f"{self.root}/{MARKERS}/{_marker_name(b)}"))
-            if table in info["tables"]:
-                out.append((b, f"{self.root}/{info['tables'][table]}"))
-        return out
-
-    def read(self, table: str, schema, before: int | None = None) -> DataFrame:
-        """All committed rows of `table` (only batches below `before` when given)."""
-        return self._read(table, schema, self.paths(table, before))
-
-    def commit(self, batch_id: int, tables: dict[str, DataFrame],
-               partition_by: dict[str, list[str]] | None = None) -> bool:
-        """Land one batch in every table, then publish it; False if it was already there."""
+            return self.spark.createDataFrame([], schema).select(F.lit(0).cast("long").alias("batch"), "*")
+        # The number of a batch is in the name of its folder.
+        named = StructType([*schema.fields, StructField("batch", StringType())])
+        rows = self.spark.read.schema(named).option("basePath", f"{self.root}/{table}").parquet(*paths)
+        return rows.select(F.substring("batch", 1, 20).cast("long").alias("batch"), *schema.fieldNames())
+
+    def latest(self, table: str) -> int | None:
+        """The newest batch that wrote to `table`."""
+        for batch_id in reversed(self.batches()):
+            if table in json.loads(self.fs.read_text(self._marker(batch_id)))["tables"]:
+                return batch_id
+        return None
+
+    def commit(self, batch_id: int, tables: dict[str, DataFrame], partition_by: tuple[str, ...] = ()) -> bool:
+        """Land one batch in every table, then publish it; False if it was already there.
+
+        The tables are written side by side, as small batches leave most executors idle.
+        """
         if self.is_committed(batch_id):
             return False
-        written = {}
-        for name, df in tables.items():
-            rel = f"{name}/batch={batch_id:020d}-{uuid.uuid4().hex[:12]}"
-            writer = df.write.mode("errorifexists")
-            if partition_by and name in partition_by:
-                writer = writer.partitionBy(*partition_by[name])
-            writer.parquet(f"{self.root}/{rel}")
-            written[name] = rel
-        return self.fs.create_exclusive(
-            f"{self.root}/{MARKERS}/{_marker_name(batch_id)}",
-            json.dumps({"batch_id": batch_id, "tables": written}))
-
-
-class BucketedTable:
-    """Snapshot versions split into (group, key bucket) folders; a version rewrites only
-    the buckets it touches and points at earlier versions' folders for the rest.
-
-    A commit marker carries the manifest: for every '<group>=<g>/bucket=<b>' folder, the
-    data folder of the version that last wrote it. Rows carry `group_col` and `bucket`.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, group_col: str):
-        self.spark = spark
-        self.fs = _Fs(spark, root)
-        self.root = self.fs.root
-        self.group_col = group_col
-
-    def versions(self) -> list[int]:
-        names = self.fs.list_names(f"{self.root}/{MARKERS}")
-        return [int(n.split(".")[0]) for n in names if n.endswith(".json")]
-
-    def latest(self, before: int | None = None) -> int | None:
-        vs = [v for v in self.versions() if before is None or v < before]
-        return max(vs) if vs else None
-
-    def is_committed(self, version: int) -> bool:
-        return version in self.versions()
-
-    def _marker(self, version: int | None) -> dict:
-        if version is None:
-            return {}
-        return json.loads(self.fs.read_text(f"{self.root}/{MARKERS}/{_marker_name(version)}"))
-
-    def manifest(self, version: int | None) -> dict[str, str]:
-        return self._marker(version).get("parts", {})
-
-    def buckets(self, version: int | None) -> int | None:
-        """How many key buckets the version's rows were dealt to."""
-        return self._marker(version).get("buckets")
-
-    def part_name(self, group: str, bucket: int) -> str:
-        return f"{self.group_col}={group}/bucket={bucket}"
-
-    def read(self, schema, version: int | None = None, before: int | None = None,
-             parts: list[tuple[str, int]] | None = None) -> DataFrame | None:
-        """Rows of a version (default: latest, or latest below `before`), optionally only
-        the given (group, bucket) parts. None when nothing is committed yet."""
-        v = version if version is not None else self.latest(before)
-        if v is None:
-            return None
-        manifest = self.manifest(v)
-        wanted = manifest if parts is None else {
-            p: manifest[p] for p in (self.part_name(g, b) for g, b in parts) if p in manifest}
-        if not wanted:
-            return self.spark.createDataFrame([], schema)
-        paths = [f"{self.root}/{rel}/{part}" for part, rel in sorted(wanted.items())]
-        df = (self.spark.read.schema(schema).option("basePath", f"{self.root}/data")
-              .parquet(*paths))
-        return df.select(*schema.fieldNames())
-
-    def commit(self, df: DataFrame, version: int, buckets: int, base: int | None = None) -> int:
-        """Write `df` (complete for every part it holds) as `version` on top of `base`.
-
-        Rows are brought together by part first, so a part is a few files however many tasks
-        computed it; adaptive execution splits a part that is too large for one task.
-        """
-        if self.is_committed(version):
-            return version
-        rel = f"data/version={version:020d}-{uuid.uuid4().hex[:12]}"
-        (df.hint("rebalance", self.group_col, "bucket").write.mode("errorifexists")
-         .partitionBy(self.group_col, "bucket").parquet(f"{self.root}/{rel}"))
-        manifest = dict(self.manifest(base))
-        for group in self.fs.list_names(f"{self.root}/{rel}"):
-            if not group.startswith(f"{self.group_col}="):
-                continue
-            for bucket in self.fs.list_names(f"{self.root}/{rel}/{group}"):
-                if bucket.startswith("bucket="):
-                    manifest[f"{group}/{bucket}"] = rel
-        self.fs.publish(f"{self.root}/{MARKERS}/{_marker_name(version)}",
-                        json.dumps({"version": version, "buckets": buckets, "parts": manifest}))
-        return version
+        written = {name: f"{name}/batch={batch_id:020d}-{uuid.uuid4().hex[:12]}" for name in tables}
+        with ThreadPoolExecutor(len(tables)) as pool:
+            writes = [pool.submit(df.write.mode("errorifexists").partitionBy(*partition_by).parquet, f"{self.root}/{written[name]}")
+                      for name, df in tables.items()]
+            for write in writes:
+                write.result()
+        return self.fs.create_exclusive(self._marker(batch_id), json.dumps({"batch_id": batch_id, "tables": written}))

@@ -1,55 +1,84 @@
 """Streaming ingest of the multiplexed record stream into the typed entity tables.
 
-Every micro-batch is classified like the batch ingest; its stored keys are the initial
-tables plus every earlier committed batch, so a re-delivered key is rejected however the
-stream was cut into batches. A batch lands in all tables and the quarantine at once.
+Records are judged like those of a batch. The keys already taken are Spark's keyed state: it
+starts with the stored tables and grows with every loaded row, parted by key hash and written
+with the checkpoint. A micro-batch looks up only the keys that it holds, however many were
+loaded before. Its rows then land in all tables and the quarantine at once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from souk.operators import ingest as I
-from souk.plans.ingest import IngestSink
-from souk.schemas import ENTITIES
+from souk.plans.ingest import EntityStore
 from souk.streaming.common import with_trigger
 
 # Delivery window of the record stream.
 INGEST_TRIGGER = "10 seconds"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class FirstOfKey(StatefulProcessor):
+    """Lets the record with the lowest seq take a key that is free, and rejects all others.
+
+    One record is held at a time, so a key may come in any number of records.
+    """
 
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.taken = handle.getValueState("taken", "taken boolean")
 
-def start_ingest(records: DataFrame, stored: dict[str, DataFrame], sink_root: str,
-                 checkpoint: str, trigger: str | None = INGEST_TRIGGER,
-                 available_now: bool = False, specs=ENTITIES) -> StreamingQuery:
-    """Start ingesting a stream of delivered records; returns the running query.
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        self.taken.update((True,))
 
-    records: streaming DataFrame with seq, partition_key and data.
-    stored: per target name, the rows stored before the stream started.
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        first = None
+        for row in rows:
+            if row.reason is not None:  # failed a check before: alone under its seq
+                yield row
+                continue
+            if first is None or row.seq < first.seq:
+                first, row = row, first
+            if row is not None:
+                yield Row(**(row.asDict() | {"reason": "duplicate_key"}))
+        if first is not None and self.taken.exists():
+            yield Row(**(first.asDict() | {"reason": "duplicate_key"}))
+        elif first is not None:
+            self.taken.update((True,))
+            yield first
 
-    The stored keys are read once, hash-partitioned by key and kept on the executors, so
-    a micro-batch's uniqueness check shuffles only its own candidate keys to them, never
-    the stored tables. Keys loaded by earlier committed batches are read from their
-    folders (key columns of loaded rows only).
+    def close(self) -> None:
+        pass
+
+
+def start_ingest(records: DataFrame, store: EntityStore, checkpoint: str, trigger: str | None = INGEST_TRIGGER,
+                 available_now: bool = False) -> StreamingQuery:
+    """Start ingesting a stream of delivered records into `store`; returns the running query.
+
+    records: streaming DataFrame with seq, partition_key and data. A new checkpoint reads the
+    keys of the store's tables once. The store's batches are numbered like the micro-batches, so
+    it must not be loaded in other ways between the start of a checkpoint and its last use.
     """
-    spark: SparkSession = records.sparkSession
-    sink = IngestSink(spark, sink_root, specs)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    base_keys = (I.stored_keys(stored, specs).repartition(parts, "table_name", "key_json")
-                 .persist(StorageLevel.MEMORY_AND_DISK))
+    records.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    judged = I.conform(records, store.specs, fractions=True)
+    of_key = F.when(F.col("reason").isNull(), F.col("key_json")).otherwise(F.col("seq").cast("string"))
+    result = T.StructType([f for f in judged.schema.fields if f.name != "key_json"])
+    taken = I.stored_keys({s.name: store.table(s) for s in store.specs}, store.specs).distinct()
+    on = ("table_name", "of_key")
+    verdicts = judged.withColumn("of_key", of_key).drop("key_json").groupBy(*on).transformWithState(
+        statefulProcessor=FirstOfKey(), outputStructType=result, outputMode="Append", timeMode="None",
+        initialState=taken.withColumnRenamed("key_json", "of_key").groupBy(*on))
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        if sink.log.is_committed(batch_id):
-            return
-        # The batch is read by one branch per table (the branches run in parallel),
-        # then judged twice: keep both.
-        records_now = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        judged = I.conform_all(records_now, specs).persist(StorageLevel.MEMORY_AND_DISK)
-        earlier = sink.loaded_keys(before=batch_id)
-        sink.commit(batch_id, I.decide(judged, base_keys, specs, loaded_keys=earlier))
-        judged.unpersist()
-        records_now.unpersist()
-
-    writer = records.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
+        rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        store.commit(batch_id, rows)
+        rows.unpersist()
+
+    writer = verdicts.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger, available_now).start()

@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 
 from souk.schemas import ENTITIES
 
-TS_RE = re.compile(r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}Z?$")
+TS_RE = re.compile(r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{6})?Z?\Z")
 
 
 def rows(path):
@@ -68,8 +68,7 @@ def convert(value, dtype):
         if not isinstance(value, str) or not TS_RE.match(value):
             return False, None
         try:
-            return True, dt.datetime.strptime(value.replace("T", " ").rstrip("Z"),
-                                              "%Y-%m-%d %H:%M:%S")
+            return True, dt.datetime.fromisoformat(value.rstrip("Z"))
         except ValueError:
             return False, None
     raise TypeError(dtype)

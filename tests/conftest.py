@@ -3,6 +3,9 @@ import tempfile
 
 import pytest
 
+# The day that the stored tables and their reference results are for.
+os.environ.update(SOUK_AS_OF="2026-06-15 12:00:00", SOUK_ACCRUAL_START="2026-03-01", SOUK_ACCRUAL_END="2026-06-30")
+
 from souk.session import build_session
 
 

@@ -21,7 +21,7 @@ def case(request, spark, data_root):
 
 def test_every_record_gets_the_first_failing_reason(case):
     d, sink, expected = case
-    got = {r["seq"]: (r["table_name"], r["reason"]) for r in sink.rows().collect()}
+    got = {r["seq"]: (r["table_name"], r["reason"]) for r in sink.outcomes().collect()}
     want = {s: (t, reason) for s, (t, reason, _) in expected.items()}
     assert got == want
 
@@ -38,7 +38,7 @@ def test_loaded_rows_are_typed_exactly(case):
 
 def test_rejected_plus_loaded_is_the_stream(case):
     d, sink, expected = case
-    rows = sink.rows()
+    rows = sink.outcomes()
     assert rows.count() == len(expected)
     assert rows.select("seq").distinct().count() == len(expected)
 
@@ -67,7 +67,10 @@ def test_wallclock_forms(spark):
     from souk.functions.dates import parse_wallclock
     df = spark.createDataFrame([("2026-01-02 03:04:05",), ("2026-01-02T03:04:05Z",),
                                 ("2026-01-02 03:04:05.5",), ("2026-02-30 00:00:00",),
-                                ("2026-01-02",), (None,)], "t string")
+                                ("2026-01-02",), (None,),
+                                ("2026-01-02 03:04:05.000500Z",), ("2026-01-02 03:04:05\n",)], "t string")
     got = [r[0] for r in df.select(parse_wallclock(F.col("t"))).collect()]
     ts = dt.datetime(2026, 1, 2, 3, 4, 5)
-    assert got == [ts, ts, None, None, None, None]
+    assert got == [ts, ts, *[None] * 6]
+    got = [r[0] for r in df.select(parse_wallclock(F.col("t"), fractions=True)).collect()]
+    assert got == [ts, ts, *[None] * 4, ts.replace(microsecond=500), None]

@@ -54,7 +54,7 @@ def test_batches_converge_to_bootstrap(spark, events, cuts, replay, reverse):
 
 def test_no_python_evaluation_in_cdc_and_ingest(spark, sf001):
     frames = [replication.cdc_latest_per_key(spark, sf001), replication.cdc_flatten(spark, sf001),
-              I.decide(I.conform_all(PI._records(spark, sf001)), PI.stored_tables(spark, sf001))]
+              I.ingest(PI._records(spark, sf001), PI.stored_tables(spark, sf001))]
     for df in frames:
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "PythonUDF" not in plan

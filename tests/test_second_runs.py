@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from souk.functions.codec import decode_base64_text
 from souk.functions.dates import parse_wallclock, wallclock_text
 from souk.functions.json_fields import parse_object
-from souk.plans.ingest import bulk_append, ingest_batch
+from souk.operators import cdc
+from souk.plans.ingest import bulk_append, load_table
 from souk.plans.points import reward_balances, reward_points_earned
 from souk.plans.replication import ReplicaStore
 from souk.schemas import CUSTOMERS
@@ -27,8 +28,8 @@ def _with_records(spark, data_dir, keep):
 def test_a_second_ingest_keeps_the_first(spark, sf001):
     root = new_work_dir(spark, "ingest")
     halves = [_with_records(spark, sf001, keep) for keep in ("seq % 2 = 0", "seq % 2 = 1")]
-    counts = [ingest_batch(spark, half, [CUSTOMERS], root).loaded(CUSTOMERS).count() for half in halves]
-    whole = ingest_batch(spark, sf001, [CUSTOMERS]).loaded(CUSTOMERS)
+    counts = [load_table(spark, half, CUSTOMERS, root).loaded(CUSTOMERS).count() for half in halves]
+    whole = load_table(spark, sf001, CUSTOMERS).loaded(CUSTOMERS)
     assert 0 < counts[0] < counts[1] == whole.count()
 
 
@@ -62,16 +63,14 @@ def test_a_second_bootstrap_replaces_the_replica(spark, sf001):
     assert 0 < few < store.live().count()
 
 
-def test_a_replica_keeps_its_bucket_count(spark, sf001):
-    root = new_work_dir(spark, "replica")
-    log = read_table(spark, sf001, "change_log").where("topic like '%SELLERS'")
-    ReplicaStore(spark, root, buckets=3).bootstrap(log)
-    store = ReplicaStore(spark, root)
-    rows = store.live().count()
-    store.merge(log)
-    assert store.buckets == 3 and store.live().count() == rows
-    with pytest.raises(ValueError, match="3 buckets"):
-        ReplicaStore(spark, root, buckets=8)
+def test_merges_append_until_the_replica_is_written_anew(spark, sf001):
+    log = read_table(spark, sf001, "change_log").where("topic like '%SELLERS' or topic like '%ORDERS'")
+    store = ReplicaStore(spark, new_work_dir(spark, "replica"), compact_after=2)
+    for part in (0, 1, 2, 3, 0):
+        store.merge(log.where(F.col("log_offset") % 4 == part), 100 + part)
+        assert store.log.latest("whole") == (3 if store.log.batches()[-1] >= 3 else 0)
+    assert store.live().count() == cdc.live(cdc.bootstrap(log, 0)).count()
+    assert {r[0] for r in store.live().select("ts_ms_replica_sf").distinct().collect()} == {100, 101, 102, 103}
 
 
 @pytest.mark.parametrize("text,valid", [

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from souk.operators import cdc
 from souk.operators import ingest as I
-from souk.plans.ingest import IngestSink, ingest_batch, stored_tables
+from souk.plans.ingest import ingest_batch, open_store, stored_tables
 from souk.plans.replication import ReplicaStore
 from souk.schemas import CHANGE_LOG_SCHEMA, STREAM_RECORDS_SCHEMA
 from souk.session import new_work_dir
@@ -33,33 +33,33 @@ def _verdicts(rows):
 
 @pytest.fixture(scope="module")
 def batch_verdicts(spark, sf001):
-    return _verdicts(ingest_batch(spark, sf001).rows())
+    return _verdicts(ingest_batch(spark, sf001, fractions=True).outcomes())
 
 
 def test_ingest_stream_restart_equals_batch(spark, sf001, batch_verdicts):
     root = new_work_dir(spark, "ingest-stream-test")
     records = read_table(spark, sf001, "stream_records")
-    stored = stored_tables(spark, sf001)
+    store = open_store(spark, sf001, f"{root}/tables")
     land(records, ["seq"], 300, f"{root}/landing", 0, 2)
     stream = (spark.readStream.schema(STREAM_RECORDS_SCHEMA).option("maxFilesPerTrigger", 1)
               .parquet(f"{root}/landing"))
-    q = start_ingest(stream, stored, f"{root}/tables", f"{root}/ckpt", available_now=True)
+    q = start_ingest(stream, store, f"{root}/ckpt", available_now=True)
     q.awaitTermination()
     land(records, ["seq"], 300, f"{root}/landing", 2)
-    q = start_ingest(stream, stored, f"{root}/tables", f"{root}/ckpt", available_now=True)
+    q = start_ingest(stream, store, f"{root}/ckpt", available_now=True)
     q.awaitTermination()
-    sink = IngestSink(spark, f"{root}/tables")
-    assert len(sink.log.batches()) >= 4
-    assert _verdicts(sink.rows()) == batch_verdicts
+    assert len(store.log.batches()) >= 4
+    assert _verdicts(store.outcomes()) == batch_verdicts
+    assert store.outcomes().count() == records.count()
 
 
 def test_replayed_batch_is_skipped(spark, sf001):
-    sink = IngestSink(spark, new_work_dir(spark, "replay-test"))
+    store = open_store(spark, sf001)
     records = read_table(spark, sf001, "stream_records").limit(50)
     verdicts = I.ingest(records, stored_tables(spark, sf001))
-    assert sink.commit(0, verdicts) is True
-    assert sink.commit(0, verdicts) is False
-    assert sink.rows().count() == 50
+    assert store.commit(0, verdicts) is True
+    assert store.commit(0, verdicts) is False
+    assert store.outcomes().count() == 50
 
 
 def test_replica_stream_restart_equals_bootstrap(spark, sf001):
