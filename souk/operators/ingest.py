@@ -89,23 +89,24 @@ def entity_columns(specs=ENTITIES) -> dict[str, T.DataType]:
     return {c: dtype for s in specs for c, dtype in s.columns}
 
 
-def conform(records: DataFrame, specs=ENTITIES, fractions: bool = False) -> DataFrame:
+def conform(records: DataFrame, specs=ENTITIES, fractions: bool = False, carried: tuple[str, ...] = ()) -> DataFrame:
     """Every record with its typed columns and the first failing check, before uniqueness.
 
     Columns: seq, partition_key, data, table_name, reason (null if no check fails), the columns
     of all tables (null where the record's table has no such column) and key_json. Works on
-    streams too. fractions: whether timestamps may have a fraction of a second.
+    streams too. fractions: whether timestamps may have a fraction of a second. carried: further
+    columns of the records to keep.
     """
     table, columns = F.col("table_name"), entity_columns(specs)
     any_of = lambda conditions: reduce(Column.__or__, conditions, F.lit(False))
     in_table = {c: table.isin(*[s.name for s in specs if c in s.column_names]) for c in columns}
-    record = ("seq", "partition_key", "data", "table_name")
+    record = ("seq", "partition_key", "data", "table_name", *carried)
     decoded = decode_base64_text(F.col("data"))
     # One projection per step, so that no expression is computed again for each use.
     parsed = with_target(records).select(
         *record, is_base64(F.col("data")).alias("_b64"), J.parse_object(decoded).alias("_obj"))
-    carried = (*record, "_b64", F.col("_obj").isNotNull().alias("_object"))
-    entries = parsed.select(*carried, J.lowered_entries(F.col("_obj")).alias("_e"))
+    checked = (*record, "_b64", F.col("_obj").isNotNull().alias("_object"))
+    entries = parsed.select(*checked, J.lowered_entries(F.col("_obj")).alias("_e"))
     values = entries.select(*record, "_b64", "_object", *[
         F.when(in_table[c], J.field(F.col("_e"), c)).alias(f"_v_{c}") for c in columns])
     typed = values.select("*", *[J.typed(F.col(f"_v_{c}"), dtype, strict=True, fractions=fractions).alias(f"_t_{c}")

@@ -72,17 +72,22 @@ class EntityStore:
 
         Records rejected for a reason in `leave_out` do not go to the quarantine.
         """
-        batch_id = self.log.next_batch()
-        judged = I.conform(records, self.specs, fractions)
+        conformed = I.conform(records, self.specs, fractions)
         if leave_out:
-            judged = judged.where(F.col("reason").isNull() | ~F.col("reason").isin(*leave_out))
-        judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
+            conformed = conformed.where(F.col("reason").isNull() | ~F.col("reason").isin(*leave_out))
+        judged = conformed.persist(StorageLevel.MEMORY_AND_DISK)
+        batch_id = self.append(judged)
+        judged.unpersist()
+        return batch_id
+
+    def append(self, judged: DataFrame) -> int:
+        """Append conformed records as the next batch, each key once; its number."""
+        batch_id = self.log.next_batch()
         verdicts = I.decide(judged, I.stored_keys({s.name: self.table(s) for s in self.specs}, self.specs))
         verdicts = verdicts.persist(StorageLevel.MEMORY_AND_DISK)
         if not self.commit(batch_id, verdicts):
             raise RuntimeError(f"another run has committed batch {batch_id}; nothing was loaded")
         verdicts.unpersist()
-        judged.unpersist()
         return batch_id
 
 
@@ -144,12 +149,14 @@ def monthly_ingest(spark: SparkSession, data_dir: str, root: str | None = None)
     counts. With the `root` of an earlier call, the tables go on from there.
     """
     store, records = open_store(spark, data_dir, root), _records(spark, data_dir)
-    month = F.trunc("arrived_at", "month")
-    months = [r[0] for r in records.select(month.alias("month")).distinct().orderBy("month").collect()]
+    judged = I.conform(records.withColumn("load_month", F.trunc("arrived_at", "month")), fractions=True, carried=("load_month",))
+    judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
+    months = [r[0] for r in judged.select("load_month").distinct().orderBy("load_month").collect()]
     since = store.log.next_batch()
     at_start = reduce(DataFrame.unionByName, [
         store.table(s).agg(F.count("*").alias("rows")).select(F.lit(s.name).alias("table_name"), "rows") for s in ENTITIES])
-    runs = [(store.load(records.where(month == m), fractions=True), m) for m in months]
+    runs = [(store.append(judged.where(F.col("load_month") == m)), m) for m in months]
+    judged.unpersist()
     counts = store.outcomes(since).groupBy("batch", "table_name").agg(
         F.count_if(F.col("reason").isNull()).alias("loaded"), F.count("reason").alias("rejected"))
     so_far = F.sum("loaded").over(Window.partitionBy("table_name").orderBy("batch"))
