@@ -1,13 +1,15 @@
 """Removing lines that repeat an earlier line, exactly or up to one word.
 
 Two lines are within one edit when they share a text after deleting at most one word from
-each, so every line is indexed under all texts that one deletion leaves. Lines that differ in
+each, so lines are indexed under the texts that one deletion leaves. Lines that differ in
 the word at one place meet under (rest of the line, place); a line and its copy with a word
 more meet under the shorter one. Each meeting keeps its earliest line. No pairs are formed:
 the earliest line of a key is an aggregate, however many lines meet there.
 
-Only lines with a chance get such an index: lines within one edit agree in their first or in
-their second half.
+Deletions are only tried where they can lead to another line. Lines within one edit agree in
+their first or in their second half. For those that do, the place of the edit is narrowed down:
+each round parts the span where a line may differ, and keeps the parts outside which another
+line is equal. So the work grows with the length of a line, not with its square.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from souk.llm.storage import settle
 
 #: Shorter lines go only as exact repeats: one word of five is a fifth of the line.
 MIN_WORDS = 5
+#: A span of words that holds an edit is cut into so many parts in each round.
+PARTS = 8
 
 
 def _single_spaced(line: Column) -> Column:
@@ -63,13 +67,39 @@ def _within_one_edit(one: Column, other: Column) -> Column:
     return (longer - shorter <= 1) & (drop(one) == drop(other))
 
 
+def _part_of_line(line: str, count: Column) -> Column:
+    """The first `count` words of a line, or the last ones if negative."""
+    return F.call_function("substring_index", line, F.lit(" "), count)
+
+
+def _edit_places(hopeful: DataFrame) -> DataFrame:
+    """(first, line, n, place): the words whose deletion may give another line less a word.
+
+    A span (size, start, stop) says that other lines of `size` words, or of one more, are equal
+    before word `start` and after word `stop`. It is parted until it holds a single word.
+    """
+    widest = hopeful.agg(F.max("n")).first()[0] or 0
+    spans = hopeful.select("first", F.explode(F.array("n", F.col("n") - 1)).alias("size")).select(
+        "first", "size", F.lit(0).alias("start"), F.col("size").alias("stop"))
+    while widest > 1:
+        widest = -(-widest // PARTS)
+        edge = lambda k: (F.col("start") + F.floor(k * (F.col("stop") - F.col("start")) / PARTS)).cast("int")
+        parts = (spans.select("*", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("k"))
+                 .select("first", "size", edge(F.col("k")).alias("start"), edge(F.col("k") + 1).alias("stop")).where("start < stop"))
+        outside = F.xxhash64("size", "start", "stop", _part_of_line("line", F.col("start")), _part_of_line("line", F.col("stop") - F.col("size")))
+        keyed = settle(parts.join(hopeful, "first").select("first", "size", "start", "stop", outside.alias("outside")), "line-spans")
+        shared = keyed.groupBy("outside").agg(F.min("first").alias("least"), F.max("first").alias("most")).where("least < most")
+        spans = settle(keyed.join(shared.select("outside"), "outside", "left_semi").drop("outside"), "shared-spans")
+    # A line with one word more than `size` has two words in the span.
+    places = F.sequence(F.col("start") + 1, F.col("stop") + F.col("n") - F.col("size"))
+    return spans.join(hopeful, "first").select("first", "line", "n", F.explode(places).alias("place")).distinct()
+
+
 def _near_earlier(hopeful: DataFrame) -> DataFrame:
     """The lines of `hopeful` (first, line, n words) that are one edit away from an earlier one: (first)."""
     whole = hopeful.select("first", F.xxhash64("line").alias("rest"))
-    left = lambda count: F.call_function("substring_index", "line", F.lit(" "), count)
-    rest = F.trim(F.concat(left(F.col("place") - 1), F.lit(" "), left(F.col("place") - F.col("n"))))
-    cut = settle(hopeful.select("first", "line", "n", F.explode(F.sequence(F.lit(1), "n")).alias("place"))
-                 .select("first", "place", F.xxhash64(rest).alias("rest")), "cut-lines")
+    rest = F.trim(F.concat(_part_of_line("line", F.col("place") - 1), F.lit(" "), _part_of_line("line", F.col("place") - F.col("n"))))
+    cut = settle(_edit_places(hopeful).select("first", "place", F.xxhash64(rest).alias("rest")), "cut-lines")
     earliest = F.min("first").alias("earliest")
     meetings = [
         cut.join(cut.groupBy("rest", "place").agg(earliest), ["rest", "place"]),  # another word at one place

@@ -57,6 +57,12 @@ class QualityModel:
         return sigmoid(self.slope * np.array([self.difference(t) for t in texts]) + self.intercept)
 
 
+def _spread(pieces: list[bytes]) -> list[bytes]:
+    """At most PIECES_PER_TEXT pieces, from all over the text."""
+    chosen = np.linspace(0, len(pieces) - 1, min(len(pieces), PIECES_PER_TEXT))
+    return [pieces[i] for i in chosen.round().astype(int)]
+
+
 def _dictionary(pieces: list[bytes]) -> bytes:
     """A trained dictionary, or the pieces themselves where they are too few to train one."""
     if len(pieces) < 100:
@@ -70,7 +76,7 @@ def train_quality(sample: pd.DataFrame) -> QualityModel:
     Without any labels every text scores 0.5.
     """
     builds = np.arange(len(sample)) % 3 > 0
-    parts = [[p for t in sample.text[builds & (sample.quality == label)] for p in _pieces(t)[:PIECES_PER_TEXT]] for label in (1, 0)]
+    parts = [[p for t in sample.text[builds & (sample.quality == label)] for p in _spread(_pieces(t))] for label in (1, 0)]
     model = QualityModel(*map(_dictionary, parts))
     rest = sample[~builds]
     x = np.array([model.difference(t) for t in rest.text])
