@@ -23,6 +23,8 @@ from souk.llm.storage import settle
 MIN_WORDS = 5
 #: A span of words that holds an edit is cut into so many parts in each round.
 PARTS = 8
+#: Rows of 64 bits in the table that tells most lines without a chance before they are moved.
+SIEVE_ROWS = 1 << 18
 
 
 def _single_spaced(line: Column) -> Column:
@@ -113,6 +115,20 @@ def _near_earlier(hopeful: DataFrame) -> DataFrame:
             .where(_within_one_edit(F.col("words"), F.col("other"))).select("first").distinct())
 
 
+def _may_be_among(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """The `rows` (doc_id, pos, ...) whose place is in `places`, and few others.
+
+    The places are hashed to the bits of at most SIEVE_ROWS rows, which are small enough for every
+    task. So lines that are not wanted need not be moved to find that out.
+    """
+    hashed = F.xxhash64("doc_id", "pos")
+    slot, bit = F.pmod(hashed, F.lit(SIEVE_ROWS)), F.pmod(F.shiftright(hashed, 40), F.lit(64)).cast("int")
+    sieve = places.select(slot.alias("slot"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bits")).groupBy("slot").agg(
+        F.bit_or("bits").alias("bits"))
+    met = rows.withColumn("slot", slot).join(F.broadcast(sieve), "slot")
+    return met.where(F.call_function("getbit", "bits", bit) == 1).select(*rows.columns)
+
+
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """Remove from every text the lines that repeat an earlier line of any document.
 
@@ -135,7 +151,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
               .where("least < most").select("half"))
     chosen = settle(firsts.join(halves.join(shared, "half", "left_semi").select("one").distinct(), "one", "left_semi")
                     .select("first.doc_id", "first.pos", F.col("first")), "hopeful-places")
-    hopeful = settle(raw.join(chosen, ["doc_id", "pos"]).select("first", _once(_single_spaced(F.col("line"))).alias("line"))
+    hopeful = settle(_may_be_among(raw, chosen).join(chosen, ["doc_id", "pos"]).select("first", _once(_single_spaced(F.col("line"))).alias("line"))
                      .withColumn("n", _spaces(F.col("line")) + 1).dropDuplicates(["first"]), "hopeful-lines")
     copies = lines.join(firsts.where("times > 1").select("one", "two", "first"), ["one", "two"]).where("at <> first").select("at")
     near = _near_earlier(hopeful).select(F.col("first").alias("at"))
