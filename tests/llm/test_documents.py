@@ -219,6 +219,17 @@ def test_classifiers_hold_on_unseen_documents(spark, sf001):
     assert toxic.where("unseen").selectExpr("avg(int(right))").first()[0] > .9
 
 
+def test_classifiers_learn_from_the_ends_of_long_texts(spark):
+    """Made-up texts that differ only in their last words, far beyond what fits a sample whole."""
+    rng = random.Random(5)
+    filler = lambda: " ".join(rng.choices(["plain", "common", "words", "of", "any", "text"], k=13_000))
+    docs = [(i, filler() + (" gruntle snarfle blorg" if i % 2 else " meadow harvest candle") * 60, i % 2) for i in range(80)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, toxic int")
+    labels = frame.selectExpr("doc_id", "1 - toxic as quality", "toxic")
+    toxic = toxicity.score_toxicity(frame, labels).where("toxicity.flagged").select("doc_id").collect()
+    assert {r.doc_id for r in toxic} == {i for i, *_ in docs if i % 2}
+
+
 def test_classifiers_score_odd_rows_and_learn_without_labels(spark, made, none):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert {r.score for r in quality.score_quality(made, labels).collect()} == {0.5}
