@@ -16,15 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from souk.llm.batches import SLICE_BYTES, text_bytes, text_slices
+from souk.llm.batches import text_bytes, text_slices
 from souk.llm.samples import fit_logistic, labelled_sample, sigmoid
 from souk.llm.words import lower, piece_hashes, word_bounds, word_hashes
 
 #: Features are whole words and their beginnings and endings of so many bytes.
 BEGINNINGS, ENDINGS = (3, 4, 5, 6), (2, 3)
 BITS, CHOSEN, FOLDS = 22, 300, 4
-#: Training runs on Spark's driver and holds the features of so many bytes of text at a time.
-TRAINING_SLICE = 1 << 20
+#: The features of so many bytes of text are held at a time; they take about 33 times as much.
+SLICE_BYTES = 1 << 20
 
 
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -48,12 +48,12 @@ class ToxicityChain:
     chosen: np.ndarray
     weights: list[np.ndarray]
 
-    def presence(self, texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> np.ndarray:
+    def presence(self, texts: pa.Array) -> np.ndarray:
         """Which of the chosen features each text has."""
         place = np.full(1 << BITS, -1, np.int32)
         place[self.chosen] = np.arange(len(self.chosen))
         present = np.zeros((len(texts), len(self.chosen)), np.float32)
-        for start, stop in text_slices(texts, slice_bytes):
+        for start, stop in text_slices(texts, SLICE_BYTES):
             rows, features = text_features(texts.slice(start, stop - start))
             known = place[features]
             present[rows[known >= 0] + start, known[known >= 0]] = 1
@@ -70,7 +70,7 @@ class ToxicityChain:
 def _telling_features(texts: pa.Array, labels: np.ndarray, count: int) -> np.ndarray:
     """The features whose share of texts differs most between the classes, by log odds and spread."""
     rates = np.zeros((2, 1 << BITS), np.float32)
-    for start, stop in text_slices(texts, TRAINING_SLICE):
+    for start, stop in text_slices(texts, SLICE_BYTES):
         rows, features = text_features(texts.slice(start, stop - start))
         once = np.unique(rows.astype(np.int64) << BITS | features)
         for label in (0, 1):
@@ -88,7 +88,7 @@ def train_chain(sample: pd.DataFrame, categories: list[str]) -> ToxicityChain:
     texts = pa.array(sample.text, pa.string())
     chosen = np.unique(np.concatenate([_telling_features(texts, sample[c].to_numpy(), CHOSEN) for c in categories]))
     chain = ToxicityChain(categories, chosen, [])
-    present = chain.presence(texts, TRAINING_SLICE)
+    present = chain.presence(texts)
     fold, earlier = np.arange(len(sample)) % FOLDS, np.zeros((len(sample), 0))
     for category in categories:
         x, y = np.column_stack([present, earlier]), sample[category].to_numpy(float)
