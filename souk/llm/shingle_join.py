@@ -3,9 +3,10 @@
 The join is exact: every pair with a Jaccard similarity of `percent` or more ends in one
 component. It goes in steps that each leave far fewer documents to the next:
 
-1. Documents without a chance. A shingle that occurs in one document only is missing from
-   every other; a document with too many of these is like no other. A share of all shingles,
-   chosen by hash, is enough to tell most of them.
+1. Documents without a chance. Equal sets are told by a digest, and one document stands for
+   all that have the same. A shingle that occurs in one set only is missing from every other;
+   a set with too many of these is like no other. A share of all shingles, chosen by hash, is
+   enough to tell most of them, so only hopeful sets are ever stored.
 2. Segments. Sets are put in bands by size, and the shingle universe of a band is parted by
    hash into segments. Two similar sets differ in few shingles, so by the pigeonhole principle
    they agree in a segment, or differ by one shingle in a segment that is also indexed with
@@ -20,7 +21,7 @@ Sets are compared exactly, on 64-bit hashes of their shingles.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -69,31 +70,40 @@ def _lists(sets: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(sets or [[]]).astype(np.int64)))
 
 
-def _chosen_shingles(docs: DataFrame, size: int, one_in: int) -> DataFrame:
-    """(doc, shingle, n) for the shingles whose hash is divisible by `one_in`, with n = 0.
+def _from_sets(docs: DataFrame, size: int, schema: str, columns: Callable[[np.ndarray, list[np.ndarray]], list]) -> DataFrame:
+    """What `columns` makes of the ids and shingle sets of (doc, text), a slice of texts at a time."""
+    names = [field.split()[0] for field in schema.split(", ")]
 
-    One more row per document has its doc as shingle and the size of its set as n.
-    """
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in text_slices(batch.column(1)):
                 part = batch.slice(start, stop - start)
-                sets, ids = shingle_sets(part.column(1), size), part.column(0).to_numpy()
-                few = [s[s % one_in == 0] for s in sets]
-                docs_of = np.concatenate([ids, np.repeat(ids, [len(s) for s in few])])
-                sizes = np.zeros(len(docs_of), np.int64)
-                sizes[:len(ids)] = [len(s) for s in sets]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(docs_of), pa.array(np.concatenate([ids, *few])), pa.array(sizes)], ["doc", "shingle", "n"])
+                yield pa.RecordBatch.from_arrays(columns(part.column(0), shingle_sets(part.column(1), size)), names)
+
+    return docs.select("doc", "text").mapInArrow(emit, schema)
+
 
-    return docs.mapInArrow(emit, "doc long, shingle long, n long")
+def _digests(docs: DataFrame, size: int) -> DataFrame:
+    """(doc, n, digest): the size of every document's set, and a 128-bit hash that tells equal sets."""
+    return _from_sets(docs, size, "doc long, n long, digest binary", lambda ids, sets: [
+        ids, pa.array([len(s) for s in sets], pa.int64()), pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary())])
+
+
+def _chosen_shingles(docs: DataFrame, size: int, one_in: int) -> DataFrame:
+    """(doc, shingle) for the shingles whose hash is divisible by `one_in`."""
+    def columns(ids: pa.Array, sets: list[np.ndarray]) -> list:
+        few = [s[s % one_in == 0] for s in sets]
+        return [pa.array(np.repeat(ids.to_numpy(), [len(s) for s in few])), pa.array(np.concatenate(few))]
 
+    return _from_sets(docs, size, "doc long, shingle long", columns)
 
-def _own_shingles(shingles: DataFrame) -> DataFrame:
-    """(doc, n, own): how many of these shingles a document shares with no other."""
-    return (shingles.groupBy("shingle", "n").agg(F.count("*").alias("docs"), F.min("doc").alias("doc"))
-            .where("docs = 1 or n > 0").groupBy("doc")
-            .agg(F.max("n").alias("n"), F.sum(F.when(F.col("n") == 0, 1).otherwise(0)).alias("own")))
+
+def _with_chance(sets: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """(doc, n, own) of the sets that do not have too many of these shingles for themselves."""
+    own = (shingles.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("doc").alias("doc"))
+           .where("sets = 1").groupBy("doc").agg(F.count("*").alias("own")))
+    return (sets.select("doc", "n").join(own, "doc", "left").withColumn("own", F.coalesce("own", F.lit(0)))
+            .where(F.col("own") * 100 <= (100 - percent) * F.col("n")))
 
 
 def _parities(shingles: np.ndarray) -> np.ndarray:
@@ -102,18 +112,9 @@ def _parities(shingles: np.ndarray) -> np.ndarray:
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
-    """(doc, shingles, bits, digest): every document's set, its parities, and a 128-bit hash that tells equal sets."""
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, stop in text_slices(batch.column(1)):
-                part = batch.slice(start, stop - start)
-                sets = shingle_sets(part.column(1), size)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), _lists(sets), _lists([_parities(s) for s in sets]),
-                     pa.array([xxhash.xxh3_128_hexdigest(s.tobytes()) for s in sets])],
-                    ["doc", "shingles", "bits", "digest"])
-
-    return docs.mapInArrow(emit, "doc long, shingles array<long>, bits array<long>, digest string")
+    """(doc, shingles, bits): every document's set and its parities."""
+    return _from_sets(docs, size, "doc long, shingles array<long>, bits array<long>", lambda ids, sets: [
+        ids, _lists(sets), _lists([_parities(s) for s in sets])])
 
 
 def size_bands(largest: int, percent: int) -> list[int]:
@@ -182,8 +183,10 @@ def segment_count(needed: int) -> int:
     """Segments for a band whose sets differ in fewer than `needed` shingles.
 
     A segment counts once, or twice with its neighbourhood; the counts must add up to `needed`.
+    A neighbourhood has a key for each of a segment's shingles and replaces one segment, so only
+    one in sixteen is saved that way: the segments in which the fewest sets meet.
     """
-    return max(1, -(-needed * 4 // 5))
+    return max(1, -(-needed * 15 // 16))
 
 
 def _may_link(percent: int) -> Column:
@@ -212,25 +215,21 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     Words are parted by ASCII white space, and A-Z count as a-z. Returns (doc_id long,
     n_shingles, component_id), one row per input row: the size of its set, and the smallest
     doc_id that it reaches over links, itself included. Null, empty and blank texts have no
-    shingles and no links. Rows that share a doc_id must be equal. A null doc_id is returned
-    as its own component.
+    shingles and no links. Rows that share a doc_id must be equal. A row without a doc_id has
+    no links and no component.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc"), "text")
-    named = texts.where("doc is not null")
-    # 1. A set with more own shingles than a similar one may miss has no chance.
-    missing = 100 - percent
-    one_in = max(1, 500 // (8 * max(1, missing)))
-    has_chance = F.col("own") * 100 <= missing * F.col("n")
-    sizes = settle(_own_shingles(_chosen_shingles(named, size, one_in)), "set-sizes")
-    sets = settle(_sets(named.join(sizes.where(has_chance & (F.col("n") > 0)).select("doc"), "doc", "left_semi"), size), "sets")
-    classes = settle(sets.groupBy("digest").agg(F.min("doc").alias("class")), "classes")
-    copies = sets.select("doc", "digest").join(classes, "digest").where("doc <> class").select(F.col("doc").alias("a"), F.col("class").alias("b"))
-    left = sets.join(classes.select(F.col("class").alias("doc")), "doc", "left_semi").dropDuplicates(["doc"])
-    left = settle(left.select("doc", F.size("shingles").cast("long").alias("n"), "shingles", "bits"), "distinct-sets")
-    for _ in range(2):  # sets that leave make more shingles of others their own
-        own = _own_shingles(left.select("doc", F.explode("shingles").alias("shingle"), F.lit(0).alias("n"))).select("doc", "own")
-        left = settle(left.select("doc", "n", "shingles", "bits").join(own, "doc", "left")
-                      .withColumn("own", F.coalesce("own", F.lit(0))).where(has_chance), "hopeful-sets")
+    # 1. One document for each set, and of these the ones that may be like another.
+    digests = settle(_digests(texts, size), "digests")
+    classes = settle(digests.where("doc is not null and n > 0").groupBy("digest").agg(F.min("doc").alias("doc"), F.first("n").alias("n")), "classes")
+    copies = (digests.join(classes.select("digest", F.col("doc").alias("class")), "digest").where("doc <> class")
+              .select(F.col("doc").alias("a"), F.col("class").alias("b")))
+    one_in = max(1, 500 // (8 * max(1, 100 - percent)))
+    chosen = _chosen_shingles(texts.join(classes.select("doc"), "doc", "left_semi"), size, one_in)
+    hopeful = settle(_with_chance(classes, chosen, percent).select("doc", "n"), "hopeful")
+    sets = settle(_sets(texts.join(hopeful.select("doc"), "doc", "left_semi"), size), "sets")
+    left = _with_chance(hopeful, sets.select("doc", F.explode("shingles").alias("shingle")), percent)
+    left = settle(sets.join(left, "doc"), "hopeful-sets")
     # 2. Keys of segments and their neighbourhoods.
     bands = size_bands(left.agg(F.max("n")).first()[0] or 1, percent)
     keys = settle(_segment_keys(left, bands, percent, _costs(_segment_keys(left, bands, percent, None)))
@@ -256,5 +255,5 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
             .join(open_keys.select("key", y, F.col("label").alias("y_label"), F.col("bits").alias("y_bits")), "key")
             .where((F.col("x_label") != F.col("y_label")) & _may_link(percent) & _few_odd(percent)).select(*pair).distinct())
     every = connected_components(links.union(_links(rest, left, percent)).union(copies))
-    return (texts.select("doc").join(sizes.select("doc", "n"), "doc", "left").join(every.withColumnRenamed("node", "doc"), "doc", "left")
-            .select(F.col("doc").alias("doc_id"), F.coalesce("n", F.lit(0)).alias("n_shingles"), F.coalesce("component", "doc").alias("component_id")))
+    return (digests.join(every.withColumnRenamed("node", "doc"), "doc", "left")
+            .select(F.col("doc").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id")))
