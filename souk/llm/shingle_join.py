@@ -38,6 +38,9 @@ from souk.llm.words import lower, mixed, word_bounds, word_hashes
 #: Segments are counted in so many parts when the cost of their neighbourhoods is compared.
 PARTS = 64
 
+#: Bits of the map that tells tasks which documents to read: 8 MB, however many documents there are.
+ID_BITS = 1 << 26
+
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """The sorted distinct hashes of each text's `size`-word shingles.
@@ -70,12 +73,30 @@ def _lists(sets: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(sets or [[]]).astype(np.int64)))
 
 
-def _from_sets(docs: DataFrame, size: int, schema: str, columns: Callable[[np.ndarray, list[np.ndarray]], list]) -> DataFrame:
-    """What `columns` makes of the ids and shingle sets of (doc, text), a slice of texts at a time."""
+def _id_map(ids: DataFrame) -> np.ndarray:
+    """A bit for every remainder that an id leaves when divided by ID_BITS, in 64-bit words."""
+    places = ids.select(F.pmod("doc", F.lit(ID_BITS)).alias("place"))
+    words = (places.groupBy(F.shiftright("place", 6).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits")).toArrow())
+    found = np.zeros(ID_BITS // 64, np.int64)
+    found[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return found
+
+
+def _from_sets(docs: DataFrame, size: int, schema: str, columns: Callable[[pa.Array, list[np.ndarray]], list],
+               among: np.ndarray | None = None) -> DataFrame:
+    """What `columns` makes of the ids and shingle sets of (doc, text), a slice of texts at a time.
+
+    With a map of ids, other documents are passed over where they are read, so texts need no
+    shuffle. Ids that leave the same remainder as one of the map's pass as well.
+    """
     names = [field.split()[0] for field in schema.split(", ")]
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if among is not None:
+                places = batch.column(0).to_numpy() % ID_BITS
+                batch = batch.filter(pa.array((among[places >> 6] >> (places & 63) & 1).astype(bool)))
             for start, stop in text_slices(batch.column(1)):
                 part = batch.slice(start, stop - start)
                 yield pa.RecordBatch.from_arrays(columns(part.column(0), shingle_sets(part.column(1), size)), names)
@@ -111,10 +132,10 @@ def _parities(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(np.bincount(shingles & 511, minlength=512).astype(np.uint8) & 1).view(np.int64)
 
 
-def _sets(docs: DataFrame, size: int) -> DataFrame:
-    """(doc, shingles, bits): every document's set and its parities."""
+def _sets(docs: DataFrame, size: int, among: np.ndarray) -> DataFrame:
+    """(doc, shingles, bits): the sets of the documents in the map, and their parities."""
     return _from_sets(docs, size, "doc long, shingles array<long>, bits array<long>", lambda ids, sets: [
-        ids, _lists(sets), _lists([_parities(s) for s in sets])])
+        ids, _lists(sets), _lists([_parities(s) for s in sets])], among)
 
 
 def size_bands(largest: int, percent: int) -> list[int]:
@@ -225,9 +246,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     copies = (digests.join(classes.select("digest", F.col("doc").alias("class")), "digest").where("doc <> class")
               .select(F.col("doc").alias("a"), F.col("class").alias("b")))
     one_in = max(1, 500 // (8 * max(1, 100 - percent)))
-    chosen = _chosen_shingles(texts.join(classes.select("doc"), "doc", "left_semi"), size, one_in)
-    hopeful = settle(_with_chance(classes, chosen, percent).select("doc", "n"), "hopeful")
-    sets = settle(_sets(texts.join(hopeful.select("doc"), "doc", "left_semi"), size), "sets")
+    named = texts.where("doc is not null")
+    hopeful = settle(_with_chance(classes, _chosen_shingles(named, size, one_in), percent).select("doc", "n"), "hopeful")
+    sets = settle(_sets(named, size, _id_map(hopeful)), "sets")
     left = _with_chance(hopeful, sets.select("doc", F.explode("shingles").alias("shingle")), percent)
     left = settle(sets.join(left, "doc"), "hopeful-sets")
     # 2. Keys of segments and their neighbourhoods.
