@@ -111,11 +111,12 @@ def dead_events(change_log: DataFrame) -> DataFrame:
     return keep_where(reasons, F.col("reason").isNotNull())
 
 
-def flatten_events(change_log: DataFrame, dedupe: bool = True) -> DataFrame:
+def flatten_events(change_log: DataFrame, dedupe: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """One flat row per valid event: identity, log position, payload, op and timestamps.
 
     dedupe=False skips collapsing landed copies, for callers that rank events anyway
-    (copies tie on every ranking field and carry the same values).
+    (copies tie on every ranking field and carry the same values). `carry` names columns of the
+    log to keep.
     """
     source = unique_messages(change_log) if dedupe else change_log
     parsed = parse_messages(source)
@@ -126,7 +127,7 @@ def flatten_events(change_log: DataFrame, dedupe: bool = True) -> DataFrame:
         dead_reason(parsed).alias("_reason"))
     src = F.col("_source")
     flat = with_parts.select(
-        "table_name", "topic_partition", "log_offset", F.to_json("_key").alias("id"),
+        *carry, "table_name", "topic_partition", "log_offset", F.to_json("_key").alias("id"),
         F.coalesce(F.try_variant_get(src, "$.gtid", "string"), F.lit(""))
         .alias("sourcedb_binlog_gtid"),
         F.coalesce(F.try_variant_get(src, "$.file", "string"), F.lit(""))

@@ -55,6 +55,18 @@ def entity_key_checks(tables: dict[str, DataFrame], specs: list[EntitySpec]) ->
     return reduce(DataFrame.unionByName, parts)
 
 
+def check_link(df: DataFrame, table_name: str, column: str, other: DataFrame, key: str) -> DataFrame:
+    """One row that counts the rows of `df` whose `column` is not null and not in `other`'s `key`.
+
+    Rows are counted per value before the join, so a value on many rows moves once per task.
+    """
+    used = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+    lost = used.join(other.select(F.col(key).alias("value")), "value", "left_anti")
+    return lost.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("failures")).select(
+        F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"), F.lit("link").alias("check_name"),
+        "failures", (F.col("failures") == 0).alias("passed"))
+
+
 # Reference SQL (DuckDB) for the two instances the entry points run.
 CHECK_UNIQUE_REVIEW_ID_SQL = """
 SELECT review_id, CAST(COUNT(*) AS BIGINT) AS n FROM order_reviews

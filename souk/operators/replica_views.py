@@ -16,12 +16,12 @@ from souk.functions import json_fields as J
 from souk.schemas import EntitySpec
 
 
-def replica_view(replica_live: DataFrame, spec: EntitySpec) -> DataFrame:
-    """The entity's typed columns from the payload of its live replica rows."""
+def replica_view(replica_live: DataFrame, spec: EntitySpec, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The entity's typed columns from the payload of its live replica rows, after those in `carry`."""
     rows = replica_live.where(F.col("table_name") == spec.log_table)
     entries = J.lowered_entries(F.from_json("payload", "map<string,variant>"))
-    fields = rows.select(entries.alias("_e"))
-    return fields.select([J.typed(J.field(F.col("_e"), c), t, strict=False).alias(c)
+    fields = rows.select(*carry, entries.alias("_e"))
+    return fields.select(*carry, *[J.typed(J.field(F.col("_e"), c), t, strict=False).alias(c)
                           for c, t in spec.columns])
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.operators import analytics as A
+from souk.operators import shopping
 from souk.operators import warehouse as W
 from souk.plans import DEFAULT_AS_OF
 from souk.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCT_CATEGORIES, PRODUCTS, REVIEWS, SELLERS
@@ -65,6 +66,16 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.seller_scorecard(*[read_entity(spark, data_dir, s) for s in (SELLERS, ITEMS, ORDERS, REVIEWS)])
 
 
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the people who first bought in a month buy again in each later month."""
+    return shopping.customer_retention(read_entity(spark, data_dir, ORDERS), read_entity(spark, data_dir, CUSTOMERS))
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products bought in the same order, and how much more often than by chance."""
+    return shopping.bought_together(read_entity(spark, data_dir, ITEMS))
+
+
 def materialize(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
     """Publish a model under `name` so later models read it instead of recomputing it.
 

@@ -6,14 +6,17 @@ source table so that a typed view reads only its own table's files.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from souk.operators import analytics as A
-from souk.operators import cdc
+from souk.operators import cdc, repair, time_travel
+from souk.operators.capture import change_messages
 from souk.operators.replica_views import reconcile, replica_view
 from souk.plans import DEFAULT_AS_OF
 from souk.schemas import (CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCT_CATEGORIES, PRODUCTS,
@@ -87,18 +90,22 @@ class ReplicaStore:
         return self._commit(version, "changes", cdc.bootstrap(change_log, at))
 
 
-def _log(spark, data_dir, specs=None):
-    """The change log, or only the messages of the given entities."""
-    log = read_table(spark, data_dir, "change_log")
+# Log of the changes that led to the stored snapshot tables.
+SHOP_LOG = "shop_change_log"
+
+
+def _log(spark, data_dir, specs=None, table="change_log"):
+    """A change log, or only its messages on the given entities."""
+    log = read_table(spark, data_dir, table)
     return log if specs is None else log.where(
         cdc.table_of(F.col("topic")).isin(*[s.log_table for s in specs]))
 
 
 def build_replicas(spark: SparkSession, data_dir: str, root: str | None = None,
-                   applied_at_ms: int | None = None, specs=None) -> ReplicaStore:
+                   applied_at_ms: int | None = None, specs=None, table: str = "change_log") -> ReplicaStore:
     """A fresh replica of the given entities (default: every captured table) from the log."""
     store = ReplicaStore(spark, root or new_work_dir(spark, "replica"))
-    store.bootstrap(_log(spark, data_dir, specs), applied_at_ms)
+    store.bootstrap(_log(spark, data_dir, specs, table), applied_at_ms)
     return store
 
 
@@ -221,3 +228,43 @@ def category_sales_from_log(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
     return A.category_sales(replica_view(rows, ITEMS), replica_view(rows, PRODUCTS),
                             read_entity(spark, data_dir, PRODUCT_CATEGORIES),
                             A.recent_orders(replica_view(rows, ORDERS), as_of))
+
+
+def month_close(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Orders and revenue of every month as known when it ended, and as known now."""
+    events = cdc.flatten_events(_log(spark, data_dir, [ORDERS, PAYMENTS], SHOP_LOG), dedupe=False, carry=("landed_at",))
+    states = VersionedTable(spark, f"{root or new_work_dir(spark, 'month_close')}/states")
+    states.commit(time_travel.monthly_states(events), partition_by=["table_name"])
+    return time_travel.month_close(*[replica_view(states.read(), s, carry=("id", "since", "until")) for s in (ORDERS, PAYMENTS)])
+
+
+def category_sales_as_sold(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Monthly units and revenue per category that the products had when they were ordered."""
+    events = VersionedTable(spark, f"{root or new_work_dir(spark, 'as_sold')}/events")
+    events.commit(cdc.flatten_events(_log(spark, data_dir, [PRODUCTS], SHOP_LOG)))
+    versions = replica_view(cdc.row_history(events.read()), PRODUCTS, carry=("id", "valid_from_ms", "valid_to_ms"))
+    return time_travel.category_sales_as_sold(versions, read_entity(spark, data_dir, ORDERS), read_entity(spark, data_dir, ITEMS))
+
+
+def repair_replicas(store: ReplicaStore, sources: list[tuple[EntitySpec, DataFrame]], root: str) -> DataFrame:
+    """Bring replicas back in line with the tables they copy; the events that it took.
+
+    The events are written as change-log messages below `root` and merged as the newest ones.
+    Columns: table_name, id, op and after.
+    """
+    spark, live, repairs = store.log.spark, store.live(), VersionedTable(store.log.spark, f"{root}/repairs")
+    events = [repair.repair_events(live, source, spec) for spec, source in sources]
+    version = repairs.commit(reduce(DataFrame.unionByName, events).withColumn("seq", F.monotonically_increasing_id()))
+    found = repairs.read(version)
+    newest = store.stored().agg(F.max("ts_ms_cdc")).first()[0] or 0
+    at = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=max(now_ms(), newest + 1))
+    messages = VersionedTable(spark, f"{root}/messages")
+    store.merge(messages.read(messages.commit(change_messages(found, at, "repair"))))
+    return found.select(cdc.table_of(F.col("topic")).alias("table_name"), "id", "op", "after")
+
+
+def replica_repair(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Compare fresh replicas with the stored tables and repair them."""
+    root, specs = root or new_work_dir(spark, "repair"), [CUSTOMERS, SELLERS, PRODUCTS, ORDERS, PAYMENTS]
+    store = build_replicas(spark, data_dir, f"{root}/replica", specs=specs, table=SHOP_LOG)
+    return repair_replicas(store, [(s, read_entity(spark, data_dir, s)) for s in specs], root)

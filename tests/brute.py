@@ -150,9 +150,9 @@ def compact_id(key):
     return json.dumps(key, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
-def messages(data_dir):
+def messages(data_dir, log="change_log"):
     seen, out = set(), []
-    for r in rows(f"{data_dir}/change_log.parquet"):
+    for r in rows(f"{data_dir}/{log}.parquet"):
         mid = (r["topic"], r["topic_partition"], r["log_offset"])
         if mid in seen:
             continue
@@ -206,6 +206,6 @@ def latest(events):
     return best
 
 
-def valid_events(data_dir):
-    return [flat(r) for r in messages(data_dir) if dead_reason(r) is None]
+def valid_events(data_dir, log="change_log"):
+    return [flat(r) for r in messages(data_dir, log) if dead_reason(r) is None]
 
