@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from souk.operators.ingest import target_table
 from souk.sources.versioned import VersionedTable
-from souk.streaming.common import with_trigger
+from souk.streaming.common import settings, with_trigger
 
 
 def route_counts(records: DataFrame) -> DataFrame:
@@ -23,7 +23,8 @@ def start_route_counts(records: DataFrame, out_root: str, checkpoint: str,
     """Publish the complete counts as a new table version after every micro-batch.
 
     The counts live in the checkpointed state store, so a restart resumes them without
-    counting any record twice.
+    counting any record twice. Records are counted where they are read, so the state gets a few
+    rows at a time: it is kept in one part, as every part costs each micro-batch a write.
     """
     table = VersionedTable(records.sparkSession, out_root)
 
@@ -32,7 +33,8 @@ def start_route_counts(records: DataFrame, out_root: str, checkpoint: str,
 
     writer = (route_counts(records).writeStream.outputMode("complete")
               .foreachBatch(publish).option("checkpointLocation", checkpoint))
-    return with_trigger(writer, trigger, available_now).start()
+    with settings(records.sparkSession, {"spark.sql.shuffle.partitions": "1"}):
+        return with_trigger(writer, trigger, available_now).start()
 
 
 def read_counts(spark, out_root: str) -> DataFrame | None:

@@ -92,3 +92,16 @@ def test_route_counts_survive_restart(spark, sf001):
     got = {r.table_name: r.records for r in read_counts(spark, f"{root}/out").collect()}
     want = {r.table_name: r.records for r in I.route_counts(records).collect()}
     assert got == want
+
+
+def test_counts_keep_their_state_in_one_part(spark):
+    root = new_work_dir(spark, "counts-part-test")
+    rows = [(i, None, 0, None, key, "") for i, key in enumerate(["orders", "ORDERS", "items", None, "unknown"])]
+    spark.createDataFrame(rows, STREAM_RECORDS_SCHEMA).write.parquet(f"{root}/landing")
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    q = start_route_counts(spark.readStream.schema(STREAM_RECORDS_SCHEMA).parquet(f"{root}/landing"), f"{root}/out", f"{root}/ckpt",
+                           available_now=True)
+    q.awaitTermination()
+    assert q.lastProgress.stateOperators[0].numShufflePartitions == 1
+    assert spark.conf.get("spark.sql.shuffle.partitions") == parts
+    assert {r.table_name: r.records for r in read_counts(spark, f"{root}/out").collect()} == {"orders": 2, "items": 1, None: 2}
