@@ -1,16 +1,19 @@
 """Streams equal their batch form, also across a stop and restart from the checkpoint."""
 
+import base64
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from souk.operators import cdc
 from souk.operators import ingest as I
-from souk.plans.ingest import ingest_batch, open_store, stored_tables
+from souk.plans.ingest import EntityStore, ingest_batch, open_store, stored_tables
 from souk.plans.replication import ReplicaStore
-from souk.schemas import CHANGE_LOG_SCHEMA, STREAM_RECORDS_SCHEMA
+from souk.schemas import CHANGE_LOG_SCHEMA, ENTITIES, SELLERS, STREAM_RECORDS_SCHEMA
 from souk.session import new_work_dir
 from souk.sources.tables import read_table
+from souk.streaming import ingest as streaming_ingest
 from souk.streaming.counts import read_counts, start_route_counts
 from souk.streaming.ingest import start_ingest
 from souk.streaming.replica import start_replication
@@ -105,3 +108,22 @@ def test_counts_keep_their_state_in_one_part(spark):
     assert q.lastProgress.stateOperators[0].numShufflePartitions == 1
     assert spark.conf.get("spark.sql.shuffle.partitions") == parts
     assert {r.table_name: r.records for r in read_counts(spark, f"{root}/out").collect()} == {"orders": 2, "items": 1, None: 2}
+
+
+def test_keys_that_share_a_slot_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(streaming_ingest, "SLOTS", 1)
+    root = new_work_dir(spark, "slot-test")
+    stored = {s.name: spark.createDataFrame([], s.schema) for s in ENTITIES}
+    stored["sellers"] = spark.createDataFrame([("a", 1, "x", "SP"), ("b", 1, "x", "SP")], SELLERS.schema)
+    store = EntityStore(spark, f"{root}/tables", stored)
+    # made-up records: (seq, routing key, id), in two micro-batches
+    for part in ([(2, "sellers", "c"), (1, "sellers", "c"), (3, "sellers", "a"), (4, "products", "a")],
+                 [(5, "sellers", "d"), (6, "sellers", "c"), (7, "nowhere", "e"), (8, "products", "a")]):
+        rows = [(seq, None, 0, None, key, base64.b64encode(f'{{"{key[:-1]}_id":"{name}"}}'.encode()).decode()) for seq, key, name in part]
+        spark.createDataFrame(rows, STREAM_RECORDS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        q = start_ingest(spark.readStream.schema(STREAM_RECORDS_SCHEMA).parquet(f"{root}/landing"), store, f"{root}/ckpt", available_now=True)
+        q.awaitTermination()
+    assert {r.seq: r.reason for r in store.outcomes().collect()} == {
+        1: None, 2: "duplicate_key", 3: "duplicate_key", 4: None, 5: None, 6: "duplicate_key", 7: "unknown_table", 8: "duplicate_key"}
+    assert q.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert {r.seller_id for r in store.table(SELLERS).collect()} == {"a", "b", "c", "d"}
