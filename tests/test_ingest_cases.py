@@ -56,3 +56,9 @@ def test_typed_view_reads_only_its_table(spark, sf001):
     plan = replication.replica_view(rows, CUSTOMERS)._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PartitionFilters: [isnotnull(table_name" in plan and "CUSTOMERS" in plan
+
+
+def test_payloads_are_not_decoded_for_every_use(spark):
+    records = spark.createDataFrame([(1, "customers", "e30=")], "seq long, partition_key string, data string")
+    plan = I.conform(records.where("seq > 0"))._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= plan.count("try_to_binary") + plan.count("unbase64") <= 5
