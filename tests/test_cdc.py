@@ -152,3 +152,23 @@ def test_replica_lag_is_the_gap_in_capture_times(spark, sf001):
     assert got == {t: (n, applied[t], n - applied[t]) for t, n in logged.items()}
     assert any(lag for _, _, lag in got.values())
     assert {r.lag_ms for r in cdc.replica_lag(log, cdc.bootstrap(log, 0)).collect()} == {0}
+
+
+def test_only_winning_events_are_written_as_text(spark):
+    log = _log(spark, [_event("a", "c", 1, "f", 1, 1, {"v": 1}), _event("a", "u", 2, "f", 2, 2, {"v": 2})])
+    plan = cdc.bootstrap(log, 1)._jdf.queryExecution().optimizedPlan().toString()
+    after_ranking, before_ranking = plan.split("Aggregate [", 1)
+    # the id of every event is written, as events are grouped by it
+    assert before_ranking.count("StructsToJsonEvaluator") == 1
+    assert "StructsToJsonEvaluator" in after_ranking
+
+
+@pytest.mark.parametrize("tail,reason", [
+    ("", None), (" \n", None), ("{}", "bad_json"), (",1", "bad_json"), (",1]", "bad_json"), ("]", "bad_json"), (" x", "bad_json"),
+    (",1,2] {}", "bad_json")])
+def test_an_event_with_text_after_it_is_set_aside(spark, tail, reason):
+    # deliberately broken content, made up for the test
+    *row, content = _event("a", "c", 1, "f", 1, 1, {"v": 1}, wrapped=True)
+    log = _log(spark, [(*row, content + tail)])
+    assert [r["reason"] for r in cdc.dead_events(log).collect()] == ([reason] if reason else [])
+    assert cdc.latest_events(log).count() == (0 if reason else 1)
